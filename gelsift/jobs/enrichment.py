@@ -38,8 +38,8 @@ def _keyed(spark: SparkSession, root: str, table: str = "experiments") -> DataFr
 
 
 def _valid_keyed(spark: SparkSession, root: str, table: str = "experiments") -> DataFrame:
-    keyed = _keyed(spark, root, table)
-    return validate.keep_valid_workbooks(keyed)
+    raw = read_table(spark, root, table)
+    return validate.keep_valid_workbooks(clean.require_keys(raw), raw)
 
 
 # ---------------------------------------------------------------- whole-table enrichment

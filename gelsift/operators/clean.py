@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gelsift.config import DEFAULT_CONFIG, ScreenConfig
-from gelsift.functions.numbers import key_of, nan_to_null, number_of
+from gelsift.functions.numbers import (
+    key_from_trimmed,
+    key_of,
+    nan_to_null,
+    number_from_trimmed,
+    number_of,
+    trimmed,
+)
 
 SHEET_KEY = ("source_file", "sheet_row")
 
@@ -62,33 +69,60 @@ def map_columns(df: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
     return out
 
 
+def _parse(df: DataFrame, cfg: ScreenConfig, columns: list[str] | None = None) -> DataFrame:
+    """Parse keys and process values of a mapped run sheet; other columns pass through.
+
+    Text cells are trimmed in one projection and parsed in the next, so each regular
+    expression runs once per cell rather than once per use of the trimmed text.
+    """
+    dtypes = dict(df.dtypes)
+    keys = set(cfg.key_cols)
+    numeric = {cfg.ratio_col, cfg.crosslink_col, cfg.solids_col}
+    cols = columns or df.columns
+    text = [c for c in cols if (c in keys or c in numeric) and dtypes[c] == "string"]
+    stage = df.select(*[trimmed(c).alias(c) if c in text else F.col(f"`{c}`") for c in cols])
+    exprs = []
+    for c in cols:
+        if c in keys:
+            e = key_from_trimmed(c) if c in text else key_of(dtypes[c], c)
+        elif c in numeric:
+            e = number_from_trimmed(c) if c in text else number_of(dtypes[c], c)
+        elif dtypes[c] in ("double", "float"):
+            e = nan_to_null(F.col(f"`{c}`").cast("double"))
+        else:
+            e = F.col(f"`{c}`")
+        exprs.append(e.alias(c))
+    return stage.select(*exprs)
+
+
 def typed_runs(df: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
     """Canonical run sheet with parsed values, one row per sheet row, keys possibly null.
 
     Keys become 64-bit integers (truncated), process cells become doubles, every double column
     loses NaN, and the label is placed after the solids column when the sheet has none.
     """
-    had_label = cfg.label_col in [dst for src, dst in cfg.run_renames if src in df.columns] or (
-        cfg.label_col in df.columns
-    )
+    label_sources = [src for src, dst in cfg.run_renames if dst == cfg.label_col]
+    had_label = cfg.label_col in df.columns or any(s in df.columns for s in label_sources)
     mapped = map_columns(distinct_sheet_rows(df), cfg)
-    dtypes = dict(mapped.dtypes)
-    numeric = {cfg.ratio_col, cfg.crosslink_col, cfg.solids_col}
-    exprs = {}
-    for c in mapped.columns:
-        if c in cfg.key_cols:
-            exprs[c] = key_of(dtypes[c], c).alias(c)
-        elif c in numeric:
-            exprs[c] = number_of(dtypes[c], c).alias(c)
-        elif dtypes[c] == "double" or dtypes[c] == "float":
-            exprs[c] = nan_to_null(F.col(f"`{c}`").cast("double")).alias(c)
-        else:
-            exprs[c] = F.col(f"`{c}`")
     order = [c for c in mapped.columns if c != cfg.label_col or had_label]
     if not had_label:
         pos = order.index(cfg.solids_col) + 1 if cfg.solids_col in order else len(order)
         order.insert(pos, cfg.label_col)
-    return mapped.select(*[exprs[c] for c in order])
+    return _parse(mapped, cfg, order)
+
+
+def rejected_workbooks(raw: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Names of workbooks holding a keyed row that fails validation.
+
+    Validity does not depend on repeated loads, so this reads only the five cells it needs
+    straight from the raw sheet rows, without the dedup shuffle.
+    """
+    from gelsift.operators.validate import any_failure
+
+    mapped = map_columns(raw, cfg)
+    needed = ["source_file", *cfg.key_cols, cfg.ratio_col, cfg.solids_col]
+    parsed = _parse(mapped, cfg, needed)
+    return parsed.where(keys_present(cfg) & any_failure(cfg)).select("source_file").distinct()
 
 
 def keys_present(cfg: ScreenConfig = DEFAULT_CONFIG) -> Column:

@@ -65,7 +65,7 @@ def joined_runs(
     so they never multiply rows; unknown ids keep the row with null attributes.
     """
     spec_a, spec_b, spec_c = cfg.libraries
-    runs = keep_valid_workbooks(require_keys(runs_raw, cfg), cfg)
+    runs = keep_valid_workbooks(require_keys(runs_raw, cfg), runs_raw, cfg)
     run_cols = [c for c in runs.columns if c not in DERIVED_COLUMNS and c != "formulation_key"]
     runs = with_formulation(runs.select(*run_cols), cfg)
     a, b, c = cfg.key_cols

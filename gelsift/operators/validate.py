@@ -63,15 +63,14 @@ def validate_workbooks(keyed: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) ->
     )
 
 
-def rejected_workbooks(keyed: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Workbooks with at least one failing keyed row (usually a handful of names)."""
-    return keyed.where(any_failure(cfg)).select("source_file").distinct()
-
-
-def keep_valid_workbooks(keyed: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
+def keep_valid_workbooks(
+    keyed: DataFrame, raw: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Keyed rows of workbooks that pass validation.
 
     An anti join against the rejected names: the rejected set is small in practice, so
     adaptive execution broadcasts it; if it is large, the join stays a skew-aware sort-merge.
     """
-    return keyed.join(rejected_workbooks(keyed, cfg), "source_file", "left_anti")
+    from gelsift.operators.clean import rejected_workbooks
+
+    return keyed.join(rejected_workbooks(raw, cfg), "source_file", "left_anti")

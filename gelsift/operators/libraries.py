@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from gelsift.config import LibrarySpec
 from gelsift.functions.numbers import key_of, number_of
 
-_ORDER = F.struct(F.col("source_file"), F.col("sheet_row"))
+
+def _order():
+    """File order of sheet rows: by workbook, then by row."""
+    return F.struct(F.col("source_file"), F.col("sheet_row"))
 
 
 def keyed_library_rows(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
@@ -29,7 +32,7 @@ def dedup_first(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
     """Per id: the winning sheet position and how many keyed rows carried the id."""
     keyed = keyed_library_rows(raw, spec)
     return keyed.groupBy(spec.key).agg(
-        F.min(_ORDER).alias("_first"), F.count(F.lit(1)).alias("n_rows")
+        F.min(_order()).alias("_first"), F.count(F.lit(1)).alias("n_rows")
     ).select(
         spec.key,
         F.col("_first.source_file").alias("source_file"),
@@ -50,6 +53,6 @@ def build_library(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
         col = number_of(dtypes[src], src) if src in dtypes else F.lit(None).cast("double")
         payload.append(col.alias(f"{spec.prefix}_{suffix}"))
     winners = keyed.groupBy(spec.key).agg(
-        F.min_by(F.struct(*payload), _ORDER).alias("_w")
+        F.min_by(F.struct(*payload), _order()).alias("_w")
     )
     return winners.select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in spec.output_columns()[1:]])

@@ -120,3 +120,18 @@ def ml_table(
     """Enriched runs followed by the attributes of their monomer, polymer and solvent."""
     joined = joined_runs(runs_raw, lib_a, lib_b, lib_c, cfg)
     return joined.select(*ml_columns(joined))
+
+
+def verify_formulation_ids(stored: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stored enriched rows whose frozen ``formulation_id`` differs from a fresh one.
+
+    The id is recomputed from the stored row's own material ids, ratio and solids, so the
+    check is a single narrow projection and filter with no join.
+    """
+    fresh = with_formulation(stored.withColumnRenamed("formulation_id", "stored_id"), cfg)
+    return fresh.where(~F.col("stored_id").eqNullSafe(F.col("formulation_id"))).select(
+        "source_file",
+        "sheet_row",
+        "stored_id",
+        F.col("formulation_id").alias("recomputed_id"),
+    )

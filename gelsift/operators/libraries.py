@@ -41,10 +41,8 @@ def dedup_first(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
     )
 
 
-def build_library(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
-    """Clean library table: key, verbatim text attributes, parsed numeric attributes."""
+def _payload(raw: DataFrame, spec: LibrarySpec) -> list:
     dtypes = dict(raw.dtypes)
-    keyed = keyed_library_rows(raw, spec)
     payload = []
     for suffix, src in spec.text:
         col = F.col(src) if src in dtypes else F.lit(None).cast("string")
@@ -52,7 +50,38 @@ def build_library(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
     for suffix, src in spec.numeric:
         col = number_of(dtypes[src], src) if src in dtypes else F.lit(None).cast("double")
         payload.append(col.alias(f"{spec.prefix}_{suffix}"))
+    return payload
+
+
+def build_library(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
+    """Clean library table: key, verbatim text attributes, parsed numeric attributes."""
+    keyed = keyed_library_rows(raw, spec)
     winners = keyed.groupBy(spec.key).agg(
-        F.min_by(F.struct(*payload), _order()).alias("_w")
+        F.min_by(F.struct(*_payload(raw, spec)), _order()).alias("_w")
     )
     return winners.select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in spec.output_columns()[1:]])
+
+
+def positioned_library_rows(raw: DataFrame, spec: LibrarySpec) -> DataFrame:
+    """Clean library rows of usable ids, each still carrying its sheet position."""
+    keyed = keyed_library_rows(raw, spec)
+    return keyed.select(spec.key, *_payload(raw, spec), "source_file", "sheet_row")
+
+
+def merge_library(current: DataFrame, arriving_raw: DataFrame, spec: LibrarySpec) -> DataFrame:
+    """Merge raw library rows into a positioned library: the earliest sheet row of an id wins.
+
+    ``current`` has the library columns plus ``source_file`` and ``sheet_row`` of each winner
+    (empty on the first merge). The result has the same shape, so merges chain; the outcome
+    does not depend on arrival order or batch sizes, and merging a sheet twice changes nothing.
+    One partial aggregate per id, combined map-side, so a hot id costs one row per task.
+    """
+    cols = spec.output_columns()
+    rows = current.select(*cols, "source_file", "sheet_row").unionByName(
+        positioned_library_rows(arriving_raw, spec)
+    )
+    payload = F.struct(*[F.col(c) for c in cols[1:]], "source_file", "sheet_row")
+    winners = rows.groupBy(spec.key).agg(F.min_by(payload, _order()).alias("_w"))
+    return winners.select(
+        spec.key, *[F.col(f"_w.{c}").alias(c) for c in [*cols[1:], "source_file", "sheet_row"]]
+    )

@@ -6,7 +6,7 @@ a failure or restart writes nothing twice:
 
 * the run store is appended only with sheet rows it does not hold yet (an anti join on the
   sheet key against the store's partitions of the workbooks in the batch);
-* enriched output and the per-workbook verdicts are rewritten per workbook with dynamic
+* results and the per-workbook verdicts are rewritten per workbook with dynamic
   partition overwrite, so recomputing a workbook replaces its previous result.
 
 No watermark is used: a workbook loaded months after its measurements is processed like any
@@ -16,6 +16,8 @@ which must be on storage shared by the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,24 +95,24 @@ def read_run_store(spark: SparkSession, store_dir: str, schema: StructType) -> D
     return spark.read.schema(schema).parquet(store_dir).select(*schema.fieldNames())
 
 
-def enrich_stream(
+def workbook_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    libraries: tuple[DataFrame, DataFrame, DataFrame],
+    per_workbook: Callable[[DataFrame], DataFrame],
     out_dir: str,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     cfg: ScreenConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
-    """Enrich arriving experiment rows; a workbook is re-judged on all its rows each time.
+    """Recompute ``per_workbook`` over all rows of every workbook a micro-batch touches.
 
-    ``out_dir`` receives ``runs/`` (the ingested rows), ``enriched/`` (enriched rows of each
-    workbook touched so far) and ``workbooks/`` (each workbook's latest validation counts).
-    Read the result with ``read_enriched_stream_output``.
+    ``out_dir`` receives ``runs/`` (the ingested rows), ``result/`` (``per_workbook`` of each
+    touched workbook's rows) and ``workbooks/`` (each workbook's latest validation counts).
+    ``per_workbook`` must keep ``source_file`` and only rows of the workbooks it is given.
+    Read the result with ``read_stream_result``.
     """
-    lib_a, lib_b, lib_c = libraries
-    runs_dir, enriched_dir, verdict_dir = (f"{out_dir}/runs", f"{out_dir}/enriched", f"{out_dir}/workbooks")
+    runs_dir, result_dir, verdict_dir = (f"{out_dir}/runs", f"{out_dir}/result", f"{out_dir}/workbooks")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -128,8 +130,7 @@ def enrich_stream(
                                      ("n_rows", "n_bad_ratio", "n_bad_solids", "n_solids_out_of_range")],
                     F.lit(True).alias("valid"), F.lit(None).cast("string").alias("first_error"))
         )
-        enriched = enrich.enrich_runs(rows, lib_a, lib_b, lib_c, cfg)
-        for df, path in ((verdicts, verdict_dir), (enriched, enriched_dir)):
+        for df, path in ((verdicts, verdict_dir), (per_workbook(rows), result_dir)):
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "source_file"
             ).parquet(path)
@@ -142,6 +143,54 @@ def enrich_stream(
     )
 
 
+def enrich_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    libraries: tuple[DataFrame, DataFrame, DataFrame],
+    out_dir: str,
+    checkpoint_location: str,
+    max_files_per_trigger: int | None = None,
+    cfg: ScreenConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
+    """Enrich arriving experiment rows; a workbook is re-judged on all its rows each time."""
+    lib_a, lib_b, lib_c = libraries
+    return workbook_stream(
+        spark, source_dir, schema, lambda rows: enrich.enrich_runs(rows, lib_a, lib_b, lib_c, cfg),
+        out_dir, checkpoint_location, max_files_per_trigger, cfg,
+    )
+
+
+def score_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    libraries: tuple[DataFrame, DataFrame, DataFrame],
+    classifier,
+    regressor,
+    out_dir: str,
+    checkpoint_location: str,
+    max_files_per_trigger: int | None = None,
+    cfg: ScreenConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
+    """Score arriving candidate rows with loaded models, as batch prediction does.
+
+    The models are loaded once by the caller and applied in the same narrow stage as batch
+    scoring; a candidate workbook is released only while all its keyed rows pass validation.
+    """
+    from gelsift.plans.prediction import score_candidates
+
+    lib_a, lib_b, lib_c = libraries
+
+    def per_workbook(rows: DataFrame) -> DataFrame:
+        joined = enrich.joined_runs(rows, lib_a, lib_b, lib_c, cfg)
+        return score_candidates(joined.select(*enrich.ml_columns(joined)), classifier, regressor, cfg)
+
+    return workbook_stream(
+        spark, source_dir, schema, per_workbook, out_dir, checkpoint_location, max_files_per_trigger, cfg
+    )
+
+
 def _read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a dataset partitioned by workbook, keeping workbook names as text."""
     inferred = spark.read.parquet(path).schema
@@ -151,9 +200,9 @@ def _read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_enriched_stream_output(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """Enriched rows of the workbooks whose latest verdict is valid."""
-    enriched = _read_partitioned(spark, f"{out_dir}/enriched")
+def read_stream_result(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+    """Result rows of the workbooks whose latest verdict is valid."""
+    enriched = _read_partitioned(spark, f"{out_dir}/result")
     valid = _read_partitioned(spark, f"{out_dir}/workbooks").where("valid").select("source_file")
     return enriched.join(valid, "source_file", "left_semi").select(*columns)
 

@@ -126,6 +126,21 @@ def category_counts(train: DataFrame, categorical: list[str]) -> DataFrame:
     )
 
 
+def numeric_medians(
+    train: DataFrame, numeric: list[str], approx: bool = False
+) -> tuple[dict[str, int], dict[str, float | None]]:
+    """Non-null count and median of every numeric column, in one aggregate pass."""
+    aggs = []
+    for i, c in enumerate(numeric):
+        x = F.col(_q(c)).cast("double")
+        med = F.percentile_approx(x, 0.5, 10000) if approx else F.median(x)
+        aggs += [F.count(x).alias(f"n{i}"), med.cast("double").alias(f"m{i}")]
+    row = train.agg(*aggs).first()
+    counts = {c: int(row[f"n{i}"]) for i, c in enumerate(numeric)}
+    medians = {c: row[f"m{i}"] for i, c in enumerate(numeric)}
+    return counts, medians
+
+
 def fit_features(
     train: DataFrame,
     numeric: list[str],
@@ -140,15 +155,7 @@ def fit_features(
     """
     fit = FeatureFit(numeric=list(numeric), categorical=list(categorical))
     if numeric:
-        aggs = []
-        for i, c in enumerate(numeric):
-            x = F.col(_q(c)).cast("double")
-            med = F.percentile_approx(x, 0.5, 10000) if approx_medians else F.median(x)
-            aggs += [F.count(x).alias(f"n{i}"), med.cast("double").alias(f"m{i}")]
-        row = train.agg(*aggs).first()
-        for i, c in enumerate(numeric):
-            fit.n_non_null[c] = int(row[f"n{i}"])
-            fit.medians[c] = row[f"m{i}"]
+        fit.n_non_null, fit.medians = numeric_medians(train, numeric, approx_medians)
         kept = fit.kept
         fit.poly_terms = poly_term_list(kept) if with_poly else []
         if kept:

@@ -191,18 +191,16 @@ LIBRARY_QUALITY_REPORT_SQL = (
 
 def material_usage_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each material id is used by enriched runs, and its share of all runs."""
-    runs = _ml(spark, root).select(*CFG.key_cols, "formulation_id")
-    parts = []
-    for material, key_col in zip(("A", "B", "C"), CFG.key_cols, strict=True):
-        parts.append(
-            runs.groupBy(F.col(key_col).alias("id"))
-            .agg(
-                F.count(F.lit(1)).alias("n_runs"),
-                F.count_distinct("formulation_id").alias("n_formulations"),
-            )
-            .withColumn("material", F.lit(material))
-        )
-    per_id = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    a, b, c = CFG.key_cols
+    # One scan of the runs, unpivoted to (material, id) so a single grouped aggregate counts
+    # all three materials; the stack is a narrow projection inside the same stage.
+    used = _ml(spark, root).select(
+        F.expr(f"stack(3, 'A', `{a}`, 'B', `{b}`, 'C', `{c}`) AS (material, id)"), "formulation_id"
+    )
+    per_id = used.groupBy("material", "id").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_distinct("formulation_id").alias("n_formulations"),
+    )
     # One total per material (three rows), joined back by material.
     totals = per_id.groupBy("material").agg(F.sum("n_runs").alias("_total"))
     return per_id.join(totals, "material").select(

@@ -269,10 +269,9 @@ WEIGHTED_SCORE_ROWS_SQL = (
 
 def rank_measured_formulations(spark: SparkSession, root: str) -> DataFrame:
     """Formulations by mean observed score of their complete runs, best first, no limit."""
-    scored = weighted_score_rows(spark, root).join(
-        _ml(spark, root).select("source_file", "sheet_row", "formulation_id"),
-        ["source_file", "sheet_row"],
-    )
+    complete = complete_target_rows(_ml(spark, root))
+    score = weighted_score({t: F.col(t) for t in _TARGETS})
+    scored = complete.select("formulation_id", score.alias("score"))
     per = scored.groupBy("formulation_id").agg(
         F.count(F.lit(1)).alias("n_runs"), F.avg("score").alias("mean_score")
     )

@@ -21,6 +21,7 @@ def _raw_monomers(spark):
     fields = ["source_file string", "sheet_row bigint", f"{spec.id_column} string"]
     fields += [f"`{src}` string" for _, src in spec.text] + [f"`{src}` string" for _, src in spec.numeric]
     width = len(spec.text) + len(spec.numeric)
+    # Made-up library rows for the test: one id in three workbooks, a bad id, a repeated load.
     rows = [
         ("lab_b.xlsx", 3, "7", *["late"] * width),
         ("lab_a.xlsx", 9, "7", *["early"] * width),
@@ -76,6 +77,7 @@ def test_header_cleaning_laws(spark):
 
 
 def test_verify_lists_only_changed_ids(spark):
+    # Made-up stored runs for the test; the second one carries a stale id.
     rows = [("w.xlsx", 1, 1, 2, 3, 0.0625, 12.125), ("w.xlsx", 2, 4, 5, 6, 0.5, 40.0)]
     df = spark.createDataFrame(
         rows, "source_file string, sheet_row long, a_id long, b_id long, c_id long, "

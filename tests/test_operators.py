@@ -14,6 +14,7 @@ from gelsift.operators.positions import add_positions
 
 
 def _rows(n, seed=7):
+    """Made-up scored rows for the tests."""
     rnd = random.Random(seed)
     out = []
     for i in range(n):

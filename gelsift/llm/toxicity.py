@@ -150,9 +150,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents that aren't predicted to be toxic."""
-    rejected = score_toxicity(docs, model).where("predicted = 1").select(F.col("doc_id").alias("rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+    """The documents that aren't predicted to be toxic, with all their columns, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array([shared.value.score(t) < 0.5 for t in b.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

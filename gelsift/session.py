@@ -1,12 +1,15 @@
 """Session settings the jobs rely on: reliable checkpoints and output folders.
 
-Checkpoints and job outputs go to the shared folder named by ``spark.checkpoint.dir``;
-a job never invents a machine-local folder. Outputs may be redirected with
+Checkpoints and job outputs go to the shared folder named by ``spark.checkpoint.dir``. Only a
+session whose executors all run in the driver's process may leave it unset: it gets a fresh
+temporary folder, which nobody else has to reach. Outputs may be redirected with
 ``gelsift.output.dir``.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="gelsift-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

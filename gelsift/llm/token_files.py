@@ -35,6 +35,7 @@ MAGIC = b"REPAIR01"
 END_ID = 1
 SHARD_IDS = 4_000_000
 ROUNDS = 6
+TEXT_BLOCK = 1000
 MIN_REPEATS = 256
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -42,7 +43,7 @@ _CACHED_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+def word_encoder(tokenizer_json: str) -> Callable[[list[bytes | None]], list[bytes]]:
     """Encode texts to 32-bit ids with a tokenizer that drops white space.
 
     Such a tokenizer gives a text the ids of its words one after the other, so each distinct
@@ -53,17 +54,14 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
 
-    def encode(text: bytes | None) -> bytes:
-        words = (text or b"").split()
-        ids = list(map(known.get, words))
-        if None in ids:
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
-            ids = map(known.__getitem__, words)
-        return b"".join(ids)
+    def encode(texts: list[bytes | None]) -> list[bytes]:
+        split = [(t or b"").split() for t in texts]
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        new = list({w for words in split for w in words if w not in known})
+        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
@@ -219,10 +217,13 @@ def write_token_files(
                 out.write(shard_bytes(doc_ids, sizes, ids))
             return pa.RecordBatch.from_pylist([{"part": part, "seq": seq, "file": name, "n_ids": len(ids)}])
 
-        for batch in batches:
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()).to_pylist(), strict=True):
+        # Words new to a block of texts are encoded in one call.
+        blocks = (b.slice(i, TEXT_BLOCK) for b in batches for i in range(0, b.num_rows, TEXT_BLOCK))
+        for block in blocks:
+            encoded = encode(block[1].cast(pa.binary()).to_pylist())
+            for doc_id, ids in zip(block[0].to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
-                held += [encode(text), end]
+                held += [ids, end]
                 sizes.append(len(held[-2]) // 4 + 1)
                 total += sizes[-1]
                 if total >= shard_ids:

@@ -14,5 +14,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def training_sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows that aren't held out: a fixed random choice by document id."""
-    return rows.where("doc_id is not null").where(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    """At most about ``most`` rows that aren't held out: a fixed random choice by document id.
+
+    The share to draw follows from a count, so tasks send no more rows than are wanted in all.
+    """
+    pool = rows.where("doc_id is not null").where(~held_out())
+    share = most / max(pool.count(), 1)
+    if share >= 1:
+        return pool
+    return pool.where(F.xxhash64("doc_id") / F.lit(2.0**63) < 2 * share - 1).orderBy("doc_id").limit(most)

@@ -61,9 +61,11 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, share: float = 1.0, m
         F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(total), F.lit(0.0))
     )
     used = weighed.where("weight > 0").withColumn("level", level)
-    # Up to the first source that is not capped the level rises; that source's level holds for all after it.
-    filled = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(whole)
-    target = F.least("limit", F.coalesce(filled["level"] * F.col("weight"), F.col("limit")))
+    # The level rises up to the first source that isn't capped; that one's level holds for all
+    # after it. Among equal ratios the first has the highest level.
+    open_ = F.struct(F.col("limit") / F.col("weight"), (-F.col("level")).alias("below"))
+    filled = -F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), open_)).over(whole)["below"]
+    target = F.least("limit", F.coalesce(filled * F.col("weight"), F.col("limit")))
     used = used.withColumn("target", target)
     unused = weighed.where("weight is null or weight <= 0").withColumn("target", F.lit(0.0))
     columns = ["source", "rows", "source_size", "start", "end", "target"]

@@ -213,7 +213,7 @@ def write_token_files(
         def shard() -> pa.RecordBatch:
             name, store, path = write_once(folder, ".repair")
             ids = np.frombuffer(b"".join(held), "<u4")
-            with store.open_output_stream(path) as out:
+            with store.open_output_stream(path, compression=None) as out:
                 out.write(shard_bytes(doc_ids, sizes, ids))
             return pa.RecordBatch.from_pylist([{"part": part, "seq": seq, "file": name, "n_ids": len(ids)}])
 
@@ -248,7 +248,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
         store, path = open_store(folder)
         for batch in batches:
             for name, start in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-                with store.open_input_stream(f"{path}/{name}") as f:
+                with store.open_input_stream(f"{path}/{name}", compression=None) as f:
                     shard = TokenShard(f.read())
                 rows = []
                 for k, doc_id in enumerate(shard.doc_ids):

@@ -153,7 +153,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
             dictionary = train_dictionary(sample)
             frames = _compressor(dictionary)
             name, store, path = write_once(folder, ".warc.zst")
-            with store.open_output_stream(path) as out:
+            with store.open_output_stream(path, compression=None) as out:
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                 count = len(sample)
                 for record in sample:
@@ -178,7 +178,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
         store, path = open_store(folder)
         for name in (n for b in batches for n in b.column("file").to_pylist()):
             rows = []
-            with store.open_input_stream(f"{path}/{name}") as stream:
+            with store.open_input_stream(f"{path}/{name}", compression=None) as stream:
                 for record in read_records(stream):
                     warc, http, payload = parse_record(record)
                     digest = warc["warc-payload-digest"].removeprefix("sha1:")

@@ -17,6 +17,7 @@ from gelsift.operators import clean, enrich, libraries
 from gelsift.operators.positions import add_positions
 from gelsift.operators.training_sets import (
     check_labels,
+    check_not_empty,
     complete_target_rows,
     labelled_rows,
     weighted_score,
@@ -356,10 +357,10 @@ LABELLED_ROWS_JOB_SQL = (
 
 
 def complete_target_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    """Regressor training set: runs with every configured property measured."""
-    return complete_target_rows(_ml(spark, root), CFG).select(
-        "source_file", "sheet_row", "formulation_id"
-    )
+    """Regressor training set: runs with every configured property measured; fails if there is none."""
+    rows = complete_target_rows(_ml(spark, root), CFG).select("source_file", "sheet_row", "formulation_id")
+    check_not_empty(rows, "the regressor training set")
+    return rows
 
 
 COMPLETE_TARGET_ROWS_JOB_SQL = (

@@ -4,7 +4,8 @@ The whole step is one lazy plan: dedup of sheet rows, typed keys, a workbook ant
 formulation expressions and three many-to-one left joins against the clean libraries. Each
 distance is computed from the row's own joined parameters, so a dropped row never shifts a
 value onto another row. Spark chooses the join strategy from the libraries' measured sizes:
-small libraries are broadcast, large ones sort-merge with adaptive skew splitting.
+small libraries are broadcast, large ones sort-merge. The clean libraries are stored first, so both
+join inputs are plain scans and adaptive execution can split the rows of a popular material.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from gelsift.functions.hsp import hsp_distance
 from gelsift.operators.clean import require_keys
 from gelsift.operators.libraries import build_library
 from gelsift.operators.validate import keep_valid_workbooks
+from gelsift.session import stored
 
 DISTANCE_COLUMNS = ("hsp_dist_a_c", "hsp_dist_a_b", "hsp_dist_b_c")
 DERIVED_COLUMNS = ("formulation_id", "p_a_to_b_wtfrac_r3", "p_solids_r2", *DISTANCE_COLUMNS)
@@ -42,12 +44,12 @@ def with_formulation(df: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataF
 def libraries(
     monomers: DataFrame, polymers: DataFrame, solvents: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Clean libraries A, B and C from their raw sheets."""
+    """Clean libraries A, B and C from their raw sheets, stored in the shared output folder."""
     spec_a, spec_b, spec_c = cfg.libraries
     return (
-        build_library(monomers, spec_a),
-        build_library(polymers, spec_b),
-        build_library(solvents, spec_c),
+        stored(build_library(monomers, spec_a), "monomers"),
+        stored(build_library(polymers, spec_b), "polymers"),
+        stored(build_library(solvents, spec_c), "solvents"),
     )
 
 
@@ -122,13 +124,13 @@ def ml_table(
     return joined.select(*ml_columns(joined))
 
 
-def verify_formulation_ids(stored: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
+def verify_formulation_ids(table: DataFrame, cfg: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stored enriched rows whose frozen ``formulation_id`` differs from a fresh one.
 
     The id is recomputed from the stored row's own material ids, ratio and solids, so the
     check is a single narrow projection and filter with no join.
     """
-    fresh = with_formulation(stored.withColumnRenamed("formulation_id", "stored_id"), cfg)
+    fresh = with_formulation(table.withColumnRenamed("formulation_id", "stored_id"), cfg)
     return fresh.where(~F.col("stored_id").eqNullSafe(F.col("formulation_id"))).select(
         "source_file",
         "sheet_row",

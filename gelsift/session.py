@@ -48,3 +48,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared output folder and read it back.
+
+    This cuts the lineage, computes costly columns a single time, and gives later joins a
+    plain scan of known size, so that Spark can broadcast it when small and split hot keys
+    when large.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -3,7 +3,8 @@
 Each merge compares the current rows with the latest version key by key (a full outer join on
 the key, comparing whole rows null-safely) and writes a new version only when something was
 inserted, replaced or deleted, so merging the same input twice changes nothing. Readers always
-see a complete version: a version folder becomes visible only after its write committed.
+see a complete version: a version folder becomes visible only after its write committed. What a
+failed write has left in the folder of the next version is replaced by the next merge.
 Listing uses the Hadoop file system of the table path, so it works on any shared store.
 """
 
@@ -62,7 +63,7 @@ def merge_keyed(
     found = versions(spark, table_dir)
     values = [c for c in current.columns if c not in keys]
     if not found:
-        current.write.mode("errorifexists").parquet(_version_path(table_dir, 1))
+        current.write.mode("overwrite").parquet(_version_path(table_dir, 1))
         n = spark.read.parquet(_version_path(table_dir, 1)).count()
         return {"inserted": n, "updated": 0, "deleted": 0, "unchanged": 0}
     old = spark.read.parquet(_version_path(table_dir, found[-1]))
@@ -81,5 +82,5 @@ def merge_keyed(
     if counts["inserted"] or counts["updated"] or counts["deleted"]:
         # Inserting new keys, replacing every column of kept keys and deleting keys that are
         # gone leaves exactly the current rows, written as the next version.
-        current.write.mode("errorifexists").parquet(_version_path(table_dir, found[-1] + 1))
+        current.write.mode("overwrite").parquet(_version_path(table_dir, found[-1] + 1))
     return counts

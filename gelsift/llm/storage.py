@@ -1,6 +1,6 @@
-"""Shared-folder storage for intermediate tables and binary files.
+"""Binary files in the shared folder.
 
-Everything lands under the folder that all executors share (see ``gelsift.session``), never in
+They land under the folder that all executors share (see ``gelsift.session``), never in
 a machine's own temporary folder, so a lost executor loses nothing that was written.
 """
 
@@ -9,22 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
-
-from gelsift.session import output_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
-
-    This cuts the lineage, computes costly columns a single time, and gives later joins a
-    plain scan of known size, so that Spark can broadcast it when small and split hot keys
-    when large.
-    """
-    spark = df.sparkSession
-    path = output_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gelsift.llm.storage import open_store, stored, write_once
-from gelsift.session import output_dir
+from gelsift.llm.storage import open_store, write_once
+from gelsift.session import output_dir, stored
 from gelsift.sources.tables import read_table
 
 MAGIC = b"REPAIR01"

@@ -19,8 +19,8 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gelsift.llm.storage import open_store, stored, write_once
-from gelsift.session import output_dir
+from gelsift.llm.storage import open_store, write_once
+from gelsift.session import output_dir, stored
 from gelsift.sources.tables import read_table
 
 #: Magic number of the leading skippable frame that carries a dictionary.

@@ -14,6 +14,8 @@ of each document plus the end (64-bit); the symbols.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import zlib
 from array import array
@@ -42,20 +44,47 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _CACHED_WORDS = 1_000_000
 
 
+#: The end of a run of ASCII letters within a word, in lower case.
+_LETTERS_END = re.compile(rb"[a-z](?=[!-`{-~])")
+
+
+def _ignores_case_and_ends_at_letters(tokenizer: Tokenizer) -> bool:
+    """Whether ASCII case makes no difference and no id spans a letter and the mark after it."""
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    marks = [c for c in string.printable if c in string.digits + string.punctuation]
+    return ids(string.ascii_uppercase) == ids(string.ascii_lowercase) and all(
+        ids(f"a{c}a") == ids("a") + ids(f"{c}a") for c in marks
+    )
+
+
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str) -> Callable[[list[bytes | None]], list[bytes]]:
     """Encode texts to 32-bit ids with a tokenizer that drops white space.
 
     Such a tokenizer gives a text the ids of its words one after the other, so each distinct
-    word is encoded once and then looked up. Texts are only split at ASCII white space. The words
-    stay known to later tasks of the same Python process.
+    word is encoded once and then looked up. Texts are split at ASCII white space. If the
+    tokenizer allows it, they are also lower-cased and split where a mark or digit follows a
+    letter, which leaves far fewer distinct words. The words stay known to later tasks of the
+    same Python process.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    finer = _ignores_case_and_ends_at_letters(tokenizer)
+    # Tokens such as <|endoftext|> are looked for in the text as it stands.
+    verbatim = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
     known: dict[bytes, bytes] = {}
 
+    def words_of(text: bytes | None) -> list[bytes]:
+        lower = (text or b"").lower()
+        if not finer or any(token in lower for token in verbatim):
+            return (text or b"").split()
+        return _LETTERS_END.sub(rb"\g<0> ", lower).split()
+
     def encode(texts: list[bytes | None]) -> list[bytes]:
-        split = [(t or b"").split() for t in texts]
+        split = [words_of(t) for t in texts]
         if len(known) > _CACHED_WORDS:
             known.clear()
         new = list({w for words in split for w in words if w not in known})

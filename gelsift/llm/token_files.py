@@ -95,20 +95,21 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes | None]], list[byt
     return encode
 
 
-def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> np.ndarray:
-    """Positions where one of the most frequent pairs starts; no pair starts at a ``last`` symbol."""
+def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions where one of the most frequent pairs starts, all pairs, and the pair at each position.
+
+    No pair starts at a ``last`` symbol.
+    """
     left, right = symbols[:-1], symbols[1:]
     slot = (left * np.uint32(2654435761) ^ right * np.uint32(2246822519)) >> np.uint32(12)
     full = np.bincount(slot, minlength=1 << 20) >= MIN_REPEATS
     at = np.flatnonzero(full[slot] & ~last[:-1])
-    pairs, which, counts = np.unique(_keys(symbols, at), return_inverse=True, return_counts=True)
+    keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+    pairs, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
     chosen = np.zeros(len(pairs), bool)
     chosen[np.argsort(-counts, kind="stable")[:most]] = True
-    return at[(chosen & (counts >= MIN_REPEATS))[which]]
-
-
-def _keys(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+    kept = (chosen & (counts >= MIN_REPEATS))[which]
+    return at[kept], pairs, which[kept]
 
 
 def compress(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -126,15 +127,17 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     room = 65_536 - first if first < 65_536 else 65_536
     rules = np.zeros((0, 2), np.uint32)
     for rounds in range(ROUNDS, 0, -1):
-        at = _frequent_pairs(symbols, last, (room - len(rules)) // rounds)
+        at, pairs, which = _frequent_pairs(symbols, last, (room - len(rules)) // rounds)
         if not len(at):
             break
         # In a run of overlapping pairs, as in "a a a a", every other one is replaced.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.repeat(starts, np.diff(starts, append=len(at)))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used, which = np.unique(_keys(symbols, at), return_inverse=True)
-        symbols[at], last[at] = first + len(rules) + which, last[at + 1]
+        replaced = (np.arange(len(at)) - run) % 2 == 0
+        at, which = at[replaced], which[replaced]
+        present = np.bincount(which, minlength=len(pairs)) > 0
+        used, number = pairs[present], np.cumsum(present) - 1
+        symbols[at], last[at] = first + len(rules) + number[which], last[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols, last = symbols[kept], last[kept]

@@ -1,7 +1,8 @@
 """Prepare a training corpus: from raw documents to compressed token files.
 
 Each stage takes (spark, docs, root) and returns a DataFrame; all but the last return documents
-with the columns they came with. ``root`` is the folder with the other tables.
+with the columns they came with, to which mixing adds the place in training. ``root`` is the
+folder with the other tables.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from gelsift.llm.toxicity import drop_toxic, fit_toxicity
 from gelsift.session import stored
 from gelsift.sources.tables import read_table
 
+#: Column with a document's place in training, from 0 to 1.
+POSITION = "mix_position"
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that a model trained on ``labels`` finds toxic."""
@@ -34,12 +38,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each source to its target weight; a document stands there as often as it is taken."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, position=POSITION)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the documents to token files and list what the files hold."""
-    return tokenize_to_files(docs)
+    """Write the documents to token files in training order and list what the files hold."""
+    return tokenize_to_files(docs, order=(POSITION, "doc_id"))
 
 
 STAGES = [

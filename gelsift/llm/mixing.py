@@ -144,11 +144,16 @@ def training_mix(
     return placed.select("doc", "size", "source_size", "target", F.transform(turns, position).alias("positions"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it; options as for ``training_mix``."""
+def mixed_documents(docs: DataFrame, position: str | None = None, **options) -> DataFrame:
+    """The documents in training order, each as often as the mix takes it; options as for ``training_mix``.
+
+    Tables that are written and read again keep no order of rows. ``position`` names a column to
+    add with each row's place in training, from 0 to 1, for steps that need the order later.
+    """
     taken = training_mix(docs, **options).select("doc", F.explode("positions").alias("position"))
     order = ["position", "doc.doc_id"]
-    return taken.repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")
+    place = [F.col("position").alias(position)] if position else []
+    return taken.repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*", *place)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Token-id files compressed by Re-Pair grammars.
 
-Documents are tokenised in ascending id order and cut into shards. In every shard the most
+Documents are tokenised in a given order, by default that of their ids, and cut into shards. In every shard the most
 frequent pairs of neighbouring ids are replaced by new symbols, again and again. A shard file
 keeps the replacement rules and the number of ids that each new symbol expands to, so any
 document, or any range of ids, can be decoded without decoding what precedes it.
@@ -19,7 +19,7 @@ import string
 import struct
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -225,13 +225,19 @@ class TokenShard:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID, shard_ids: int = SHARD_IDS
+    docs: DataFrame,
+    folder: str,
+    tokenizer_json: str,
+    end_id: int = END_ID,
+    shard_ids: int = SHARD_IDS,
+    order: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Tokenise ``docs`` (doc_id, text) in ascending doc_id order into shard files in ``folder``.
+    """Tokenise ``docs`` (doc_id, text) into shard files in ``folder``, in ascending order of the columns ``order``.
 
     Returns the list of shards: part, seq (their order), file, start (ids in all shards before),
-    n_ids. A null text is an empty one; null ids come first; repeated ids stay next to each
-    other. ``end_id`` closes every document. A shard holds whole documents, about ``shard_ids`` ids.
+    n_ids. A null text is an empty one; nulls in ``order`` come first. In the default order,
+    repeated ids stay next to each other. ``end_id`` closes every document. A shard holds whole
+    documents, about ``shard_ids`` ids.
     """
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -264,10 +270,10 @@ def write_token_files(
         if doc_ids:
             yield shard()
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *[c for c in order if c not in ("doc_id", "text")])
     # The number is given, or Spark would merge small partitions that take long to encode.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
+    rows = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("doc_id", "text")
     shards = stored(rows.mapInArrow(write, "part long, seq long, file string, n_ids long"), "token-shards")
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
     return shards.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
@@ -300,8 +306,10 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def tokenize_to_files(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Write ``docs`` to token files in the shared folder and return what the files hold.
+def tokenize_to_files(
+    docs: DataFrame, tokenizer_path: str | None = None, order: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Write ``docs`` to token files in the shared folder, in ``order``, and return what the files hold.
 
     ``tokenizer_path`` defaults to the word tokenizer in the folder named by TOKENIZER_DIR.
     """
@@ -309,7 +317,7 @@ def tokenize_to_files(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
     with open(path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     folder = output_dir(docs.sparkSession, "token-files")
-    return read_token_files(write_token_files(docs, folder, tokenizer_json), folder)
+    return read_token_files(write_token_files(docs, folder, tokenizer_json, order=order), folder)
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,10 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from gelsift.llm import decontamination, language, mixing, simhash, token_files, toxicity
 from gelsift.llm.components import connected_components
+from gelsift.session import stored
 from gelsift.sources.tables import read_table
 
 
@@ -229,6 +231,14 @@ def test_mix_of_odd_rows(odd_documents):
     assert mixing.mixed_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_token_files_follow_the_mix(spark, rows):
+    data = [(i, f"w{i}", "abc"[i % 3]) for i in range(300)]
+    docs = stored(corpus_pipeline.mixed(spark, rows(data, "doc_id long, text string, source string"), ""), "mixed")
+    want = [r.doc_id for r in sorted(docs.collect(), key=lambda r: (r.mix_position, r.doc_id))]
+    got = [r.doc_id for r in sorted(corpus_pipeline.tokens(spark, docs, "").collect(), key=lambda r: r.start)]
+    assert got == want and len(set(want)) < len(want)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_json():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as f:

@@ -4,7 +4,7 @@ Windows of an item's size are embedded by random walks that turn edit distance i
 distance: a walk writes down the word it stands on and moves on or stays, as a random bit for
 this step and word decides. After an edit, two walks soon fall into step again. Samples of a few
 steps are hashed, and a window that shares a hash with an item in any of several repetitions is a
-candidate. The exact edit distance decides.
+candidate. The exact edit distance decides. Short items are looked up word by word instead.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from gelsift.sources.tables import read_table
 
 #: Edited words allowed, as a share of the item's words.
 MAX_EDIT_SHARE = 0.2
-#: Shorter items are common phrases and no evidence of a leak.
+#: Shorter items must occur unaltered: with an edited word, they are hardly told from other phrases.
 MIN_WORDS = 8
 REPETITIONS = 10
 SAMPLED_STEPS = 2
@@ -33,6 +33,16 @@ ITEM_BLOCK = 20_000
 #: Characters of documents that are embedded together.
 CHARACTER_BLOCK = 2_000_000
 
+
+def _equal_pairs(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes (into ``wanted``, into the sorted ``keys``) of all pairs of equal values."""
+    low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+    hit = np.flatnonzero(high > low)
+    count = (high - low)[hit]
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(hit, count), np.repeat(low[hit], count) + nth
+
+
 def edits_within(item: np.ndarray, text: np.ndarray) -> int:
     """Fewest words to insert, delete or replace to turn ``item`` into some part of ``text``."""
     place = np.arange(len(text) + 1)
@@ -96,14 +106,39 @@ class _SizeClass:
         found = [np.zeros((0, 2), np.int64)]
         for walk in self.walks if len(at) else ():
             keys = walk.hashes(words, at)
-            low, high = np.searchsorted(walk.keys, keys), np.searchsorted(walk.keys, keys, "right")
-            hit = np.flatnonzero(high > low)
-            count = (high - low)[hit]
-            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            found.append(np.stack([walk.items[np.repeat(low[hit], count) + nth], np.repeat(at[hit], count)], axis=1))
+            window, item = _equal_pairs(walk.keys, keys)
+            found.append(np.stack([walk.items[item], at[window]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
 
+class _ShortItems:
+    """Items that must occur word for word, as a tree: a node stands for the words up to it."""
+
+    def __init__(self, items: dict[int, np.ndarray]):
+        self.levels = []  # the keys (node before, word) of all nodes, and the items that end at a node
+        node = dict.fromkeys(items, 0)
+        while node:
+            depth = len(self.levels)
+            key = {n: before << 32 | int(items[n][depth]) for n, before in node.items()}
+            keys = np.unique(np.array(list(key.values()), np.int64))
+            node = {n: int(np.searchsorted(keys, k)) for n, k in key.items()}
+            ends = sorted((at, n) for n, at in node.items() if len(items[n]) == depth + 1)
+            self.levels.append((keys, np.array(ends, np.int64).reshape(-1, 2)))
+            node = {n: at for n, at in node.items() if len(items[n]) > depth + 1}
+
+    def matches(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(items, starts) of all places where an item stands; ``words`` ends with a 0."""
+        at, node = np.arange(len(words)), np.zeros(len(words), np.int64)
+        for depth, (keys, ends) in enumerate(self.levels):
+            # A 0 is in no item, so no place reaches over the end of a text.
+            key = node << 32 | words[at + depth]
+            node = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            held = keys[node] == key
+            at, node = at[held], node[held]
+            place, end = _equal_pairs(ends[:, 0], node)
+            yield ends[end, 1], at[place]
+
+
 class ItemIndex:
     """Hashed embeddings of a block of items."""
 
@@ -111,11 +146,14 @@ class ItemIndex:
         hashes, sizes = word_hashes([t for _, t in items])
         self.known = np.unique(hashes)
         numbers = np.split(np.searchsorted(self.known, hashes) + 1, np.cumsum(sizes)[:-1])
-        self.items = [(i, ws) for (i, _), ws in zip(items, numbers, strict=True) if len(ws) >= MIN_WORDS]
+        self.items = [(i, ws) for (i, _), ws in zip(items, numbers, strict=True) if len(ws)]
         rng = np.random.default_rng(seed)
         classes: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
+        short = {n: ws for n, (_, ws) in enumerate(self.items) if len(ws) < MIN_WORDS}
+        self.short = _ShortItems(short)
         for n, (_, ws) in enumerate(self.items):
-            classes[int(np.log(len(ws)) / np.log(1.15))][n] = ws
+            if n not in short:
+                classes[int(np.log(len(ws)) / np.log(1.15))][n] = ws
         self.classes = [_SizeClass(c, len(self.known) + 1, rng) for c in classes.values()]
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
@@ -131,6 +169,9 @@ class ItemIndex:
         )
         seen = np.zeros(len(self.known) + 1, bool)
         best: dict[tuple[int, int], int] = {}
+        for n, start in self.short.matches(words):
+            pairs = np.unique(np.stack([np.searchsorted(ends, start, "right"), n], axis=1), axis=0)
+            best.update(dict.fromkeys(map(tuple, pairs.tolist()), 0))
         for size_class in self.classes:
             done = (-1, -1)
             for n, start in size_class.candidates(words).tolist():
@@ -172,8 +213,10 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id and edits for every document that contains an item (item_id, text).
 
-    Words are compared without case, punctuation and line breaks. Up to a fifth of an item's
-    words may be edited. Items of fewer than 8 words, null texts and empty texts match nothing.
+    Words are compared without case, punctuation and line breaks; in scripts without spaces,
+    every character is a word. Up to a fifth of an item's words may be edited, but items of fewer
+    than 8 words must occur unaltered. So an item of one common word is in most documents. Null
+    texts and texts without words match nothing.
     An item found several times in a document gives one row, with the fewest edits found;
     repeated documents or items give repeated rows. Items are a stated list: they are compared
     with all documents in blocks, one pass over the documents for each.

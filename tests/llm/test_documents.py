@@ -115,12 +115,19 @@ def test_leaks_of_odd_rows(rows, odd_documents):
     item = "w5 W6, w7 w8 w9\nw10 w11 w12 w13"
     items = rows([(1, item), (2, None), (3, ""), (4, "one"), (1, item)], "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(odd_documents, items).collect())
-    assert got == [(5, 1, 0)] * 2 + [(6, 1, 0)] * 2
-    assert decontamination.drop_leaks(odd_documents, items).count() == odd_documents.count() - 2
+    assert got == [(3, 4, 0)] * 2 + [(4, 4, 0)] * 2 + [(5, 1, 0)] * 2 + [(6, 1, 0)] * 2
+    assert decontamination.drop_leaks(odd_documents, items).count() == odd_documents.count() - 6
     assert decontamination.find_leaks(odd_documents, items.limit(0)).count() == 0
     assert decontamination.find_leaks(odd_documents.limit(0), items).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = ["Who wrote it?", "who", "wrote it all", "水の沸点は何度ですか。", "น้ำเดือดที่อุณหภูมิเท่าใด", "!?"]  # made up
+    texts = ["so, who wrote it", "who? wrote", "it all wrote", "it", None, "問：水の沸点は約何度ですか", "ถามน้ำเดือดที่อุณหภูมิเท่าใด", "wrote", "it all"]
+    index = decontamination.ItemIndex(list(enumerate(items)))
+    assert sorted(index.search(texts)) == [(0, 0, 0), (0, 1, 0), (1, 1, 0), (5, 3, 1), (6, 4, 0)]
+
+
 def test_toxicity_of_unseen_misspellings():
     rnd = random.Random(6)  # made-up insults in made-up prose
     texts, labels = [], []
@@ -247,7 +254,7 @@ def tokenizer_json():
 
 def test_words_encode_like_whole_texts(tokenizer_json):
     tokenizer, encode = Tokenizer.from_str(tokenizer_json), token_files.word_encoder(tokenizer_json)
-    for text in ('Hello  wOrld\n<|endoftext|>a b', '"" ́a é \xa0x', "ΑΣ ΑΣ. İI", "a\x1cb\x85c\x0bd", "it's 12,5%", ""):
+    for text in ('Hello  wOrld\n<|endoftext|>a b', '"" ́a é \xa0x', "ΑΣ ΑΣ. İI", "a\x1cb\x85c\x0bd", "it's 12,5%", "J\u030ca T\u0308a H\u0331 W\u030a", ""):
         ids = np.frombuffer(encode([text.encode()])[0], "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 

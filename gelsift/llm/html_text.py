@@ -80,10 +80,28 @@ def _unwanted(name: str, attributes: str, inside: Element) -> bool:
     return False
 
 
+def _after_raw(page: str, at: int, name: str) -> int:
+    """Where the raw text of an element that starts before ``at`` has ended."""
+    close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+    return close.end() if close else len(page)
+
+
+def _is_closed(page: str, at: int, name: str, depth: int) -> bool:
+    """Whether ``depth`` open elements called ``name`` all have an end tag after ``at``."""
+    while depth and (tag := _TOKEN.search(page, at)):
+        at, found = tag.end(), (tag[2] or "").lower()
+        if found == name:
+            depth += -1 if tag[1] else 1
+        elif found in _RAW and not tag[1]:
+            at = _after_raw(page, at, found)
+    return not depth
+
+
 def parse(page: str) -> Element:
     """The page's tree without unwanted elements; missing and stray end tags are tolerated."""
     root = open_ = Element("html")
     skipped: list[str] = []  # open elements inside an unwanted one, which comes first
+    closed: bool | None = None  # whether that one has an end tag, once it matters
     at = 0
     while at < len(page):
         tag = _TOKEN.search(page, at)
@@ -110,11 +128,12 @@ def parse(page: str) -> Element:
                 open_ = found.parent
             continue
         if name in _RAW:
-            close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            at = _after_raw(page, at, name)
             continue
         if skipped:
-            if name in ("article", "main", "body") and name not in skipped:
+            if name in ("article", "main", "body") and closed is None:
+                closed = _is_closed(page, at, skipped[0], skipped.count(skipped[0]))
+            if name in ("article", "main", "body") and not closed:
                 skipped.clear()  # an unclosed menu doesn't swallow the article
             else:
                 if name not in _VOID:
@@ -130,7 +149,7 @@ def parse(page: str) -> Element:
             open_ = found.parent
         if _unwanted(name, tag[3], open_):
             if name not in _VOID and not tag[3].endswith("/"):
-                skipped = [name]
+                skipped, closed = [name], None
             continue
         element = Element(name, open_)
         open_.parts.append(element)
@@ -147,6 +166,16 @@ def _in_order(root: Element) -> list[Element]:
     return out
 
 
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, share: float) -> float:
+    """Composite text density; ``share`` is the part of the page's text that stands in links."""
+    if not chars:
+        return 0.0
+    plain = max(chars - link_chars, 1)
+    base = math.log(chars * link_chars / plain + share * chars + math.e)
+    links = (chars / max(link_chars, 1)) * (max(tags, 1) / max(link_tags, 1))
+    return chars / max(tags, 1) * math.log(max(links, 1.0)) / math.log(base + 1)
+
+
 def measure(root: Element) -> list[Element]:
     """Fill in counts and densities; returns all elements, parents before children."""
     elements = _in_order(root)
@@ -163,32 +192,34 @@ def measure(root: Element) -> list[Element]:
             e.link_chars = e.chars
     share = root.link_chars / max(root.chars, 1)
     for e in reversed(elements):
-        if e.chars:
-            plain = max(e.chars - e.link_chars, 1)
-            base = math.log(e.chars * e.link_chars / plain + share * e.chars + math.e)
-            links = (e.chars / max(e.link_chars, 1)) * (max(e.tags, 1) / max(e.link_tags, 1))
-            e.density = e.chars / max(e.tags, 1) * math.log(max(links, 1.0)) / math.log(base + 1)
+        e.density = _density(e.chars, e.tags, e.link_chars, e.link_tags, share)
         e.density_sum = sum(p.density for p in e.parts if isinstance(p, Element))
         e.density_sum = e.density_sum or e.density
     return elements
 
 
 def select(root: Element) -> Element:
-    """The element with the main text."""
+    """The tree with nothing but the main text."""
     elements = measure(root)
-    articles = [e for e in elements if e.name in ("article", "main") and e.chars]
-    best = max(articles or elements, key=lambda e: e.density_sum)
-    # An ancestor is taken instead if everything that it adds is as dense as the way to the body.
+    best = max(elements, key=lambda e: (e.density_sum, e.name in ("article", "main")))
+    while best.parent and best.name not in _BLOCKS:
+        best = best.parent
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(e.density for e in path)
-    for e in path[1:] if not articles else []:
-        others = [p for p in e.parts if isinstance(p, Element) and p not in path]
-        if any(p.density < threshold for p in others if p.chars):
-            break
-        best = e
-    return best
+    # What stands beside the way to the body belongs to the text if it is as dense. So do headings
+    # and other short parts of the innermost article around it, but not articles inside that one.
+    threshold, share = min(e.density for e in path), root.link_chars / max(root.chars, 1)
+    article = next((i for i, e in enumerate(path) if e.name == "article"), 0)
+
+    def belongs(part: Element | str, inside: bool) -> bool:
+        if isinstance(part, str):
+            return inside or _density(len(_SPACE.sub("", part)), 0, 0, 0, share) >= threshold
+        return (inside and part.name != "article") or part.density >= threshold
+
+    for i, e in enumerate(path[1:], 1):
+        e.parts = [p for p in e.parts if p is path[i - 1] or belongs(p, i <= article)]
+    return root
 
 
 def text_of(root: Element) -> str:

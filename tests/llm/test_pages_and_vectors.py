@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -61,6 +62,23 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(page.replace("<div id=c>", "<article>").replace("</script></div>", "</script></article>")) == want
 
 
+STORY = [f"<p>Paragraph {i} of the story is long enough, and plain enough, to be taken for the text of an article.</p>" for i in range(8)]
+
+
+def _plain(*parts):
+    return re.sub(r"\s+", " ", re.sub("<[^>]+>", " ", " ".join(parts))).strip()
+
+
+def test_main_text_beside_and_across_article_elements():
+    card = '<article><h3><a href="/x">Another story to read</a></h3><p>Short teaser.</p></article>'
+    story = "".join(STORY)
+    for page in (f"<div>{story}</div><div>{card * 5}</div>", f"<aside>{card * 5}</aside><div>{story}</div>"):
+        assert html_text.main_text(f"<body>{page}</body>") == _plain(*STORY)
+    split = f"<main><article>{''.join(STORY[:5])}</article><p><a href=/s>Share</a></p><article>{''.join(STORY[5:])}</article></main>"
+    assert html_text.main_text(split) == _plain(*STORY)
+    assert html_text.main_text(f"<nav><a href=/>Home</a><article>{story}</article>") == _plain(*STORY)
+
+
 def test_main_text_of_broken_and_empty_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "<<<", "<script>x", "<nav>a</nav>")] == ["", "", "", "<<<", "", ""]
     assert html_text.main_text("just text") == "just text"

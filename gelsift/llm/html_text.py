@@ -4,7 +4,7 @@ A page becomes a tree of elements. The density of an element is its number of ch
 links per tag, lowered the more of its text stands in links. Articles are elements whose children
 are dense, so the element with the largest sum of child densities marks the main text, and the
 lowest density on the way from there to the body is the threshold for what belongs to it.
-Elements that by their name, role or class are never article text are left out from the start.
+Elements that by their name or role are never article text are left out from the start.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _TOKEN = re.compile(
 #: Elements whose content is raw text up to their end tag.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_SKIPPED = _RAW | set("head nav footer aside form button select dialog menu svg math object canvas audio video".split())
+_SKIPPED = _RAW | set("head nav footer aside button select dialog menu svg math object canvas audio video".split())
 _BLOCKS = set(
     "address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot "
@@ -36,15 +36,26 @@ _BLOCKS = set(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = {"ul", "ol", "dl", "table", "select", "body", "html", "article", "section", "main", "div", "blockquote"}
 _CLOSES_P = _BLOCKS - {"br", "caption", "legend", "option", "summary", "td", "th", "tr", "tbody", "thead", "tfoot", "body", "html"}
-_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "form"}
-#: Words in class names and ids of menus, notices, adverts, sidebars and reader comments.
+_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar"}
+#: Class names and ids of sections with reader comments.
+_COMMENTS = re.compile(
+    r"(?:(?:user|reader|post|article)[-_]?)?(?:comments?|replies|respond|disqus)(?:[-_](?:list|area|section|thread|form))?", re.I
+)
+#: Words in class names and ids of menus, notices, adverts and sidebars, but also of other elements.
 _LABELS = set(
     "ad ads adv advert adverts advertisement advertisements adsense banner sponsor sponsored promo promotion menu navbar nav "
     "navigation breadcrumb breadcrumbs sidebar comment comments respond disqus replies footer cookie cookies consent gdpr "
     "notice notification popup modal newsletter subscribe signup login related recommended share sharing social "
     "pagination pager widget masthead toolbar skip".split()
 )
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
+#: A labelled element is no article text if more of it stands in links,
+MAX_LINK_SHARE = 1 / 3
+#: or if its density is a smaller part of the page's,
+MIN_DENSITY_SHARE = 1 / 4
+#: or if it has fewer characters, as notices and adverts do.
+MIN_CHARS = 100
 
 
 @dataclass(eq=False)
@@ -54,6 +65,7 @@ class Element:
     name: str
     parent: Element | None = None
     parts: list = field(default_factory=list)
+    labelled: bool = False
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -62,7 +74,20 @@ class Element:
     density_sum: float = 0.0
 
 
-def _unwanted(name: str, attributes: str, inside: Element) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; the first of a repeated name counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _labelled(name: str, attributes: dict[str, str]) -> bool:
+    """Whether a name or label hints at something other than article text."""
+    if name in ("body", "html", "article", "main"):
+        return False
+    labels = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    return name == "form" or not _LABELS.isdisjoint(re.split(r"[^a-z]+", labels.lower()))
+
+
+def _unwanted(name: str, attributes: dict[str, str], inside: Element) -> bool:
     if name in _SKIPPED:
         return True
     if name == "header":  # the header of a page; that of an article holds its title
@@ -71,13 +96,13 @@ def _unwanted(name: str, attributes: str, inside: Element) -> bool:
         return inside is None
     if not attributes or name in ("body", "html", "article", "main"):
         return False
-    if re.search(r"\b(?:hidden|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none)\b", attributes):
+    if "hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true":
         return True
-    for key, *value in re.findall(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", attributes, re.I):
-        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(value)).lower()))
-        if words & (_ROLES if key.lower() == "role" else _LABELS):
-            return True
-    return False
+    if re.search(r"(?:^|;)\s*display\s*:\s*none\b", attributes.get("style", ""), re.I):
+        return True
+    if not _ROLES.isdisjoint(attributes.get("role", "").lower().split()):
+        return True
+    return any(map(_COMMENTS.fullmatch, f"{attributes.get('class', '')} {attributes.get('id', '')}".split()))
 
 
 def _after_raw(page: str, at: int, name: str) -> int:
@@ -147,11 +172,12 @@ def parse(page: str) -> Element:
             found = found.parent
         if found.name in closes and found.parent:
             open_ = found.parent
-        if _unwanted(name, tag[3], open_):
+        attributes = _attributes(tag[3])
+        if _unwanted(name, attributes, open_):
             if name not in _VOID and not tag[3].endswith("/"):
                 skipped, closed = [name], None
             continue
-        element = Element(name, open_)
+        element = Element(name, open_, labelled=_labelled(name, attributes))
         open_.parts.append(element)
         if name not in _VOID:
             open_ = element
@@ -180,6 +206,7 @@ def measure(root: Element) -> list[Element]:
     """Fill in counts and densities; returns all elements, parents before children."""
     elements = _in_order(root)
     for e in reversed(elements):
+        e.chars = e.tags = e.link_chars = e.link_tags = 0
         for part in e.parts:
             if isinstance(part, Element):
                 e.chars += part.chars
@@ -236,9 +263,23 @@ def text_of(root: Element) -> str:
     return _SPACE.sub(" ", "".join(pieces)).strip(" ")
 
 
+def drop_labelled(root: Element) -> None:
+    """Remove forms and elements with a telling label if their text is thin or stands in links."""
+    elements = _in_order(root)
+    if not any(e.labelled for e in elements):
+        return
+    measure(root)
+    for e in elements:
+        thin = e.chars < MIN_CHARS or e.density < MIN_DENSITY_SHARE * root.density
+        if e.labelled and (thin or e.link_chars > MAX_LINK_SHARE * e.chars):
+            e.parent.parts.remove(e)
+
+
 def main_text(page: str | None) -> str:
     """The article text of one page; empty if there is none."""
-    return text_of(select(parse(page or "")))
+    root = parse(page or "")
+    drop_labelled(root)
+    return text_of(select(root))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

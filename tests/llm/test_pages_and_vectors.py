@@ -79,6 +79,22 @@ def test_main_text_beside_and_across_article_elements():
     assert html_text.main_text(f"<nav><a href=/>Home</a><article>{story}</article>") == _plain(*STORY)
 
 
+def test_main_text_inside_elements_with_misleading_attributes():
+    story = "".join(STORY)
+    for start in (
+        'div class="overflow-hidden"', 'div aria-hidden="false"', 'div data-x="/hidden-valley"', 'div class="no-sidebar"',
+        'section id="related-work"', 'form action="/"',
+    ):
+        name = start.split()[0]
+        assert html_text.main_text(f"<body><{start}>{story}</{name}></body>") == _plain(*STORY)
+        part = f"<article>{''.join(STORY[:6])}<{start}>{''.join(STORY[6:])}</{name}></article>"
+        assert html_text.main_text(part) == _plain(*STORY)
+    link = story.replace("story", '<a href="/hidden-valley">story</a>', 1)
+    assert html_text.main_text(f"<article>{link}</article>") == _plain(*STORY)
+    for start in ("div hidden", 'div aria-hidden="true"', 'div style="color:red; display: none"'):
+        assert html_text.main_text(f"<article>{story}<{start}>{STORY[0]}</div></article>") == _plain(*STORY)
+
+
 def test_main_text_of_broken_and_empty_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "<<<", "<script>x", "<nav>a</nav>")] == ["", "", "", "<<<", "", ""]
     assert html_text.main_text("just text") == "just text"

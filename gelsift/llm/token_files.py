@@ -46,6 +46,8 @@ _CACHED_WORDS = 1_000_000
 
 #: The end of a run of ASCII letters within a word, in lower case.
 _LETTERS_END = re.compile(rb"[a-z](?=[!-`{-~])")
+#: First bytes of U+0300 to U+037F, which hold all marks that compose with ASCII letters.
+_COMBINING_LEADS = re.compile(rb"[\xcc\xcd]")
 
 
 def _ignores_case_and_ends_at_letters(tokenizer: Tokenizer) -> bool:
@@ -67,8 +69,9 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes | None]], list[byt
     Such a tokenizer gives a text the ids of its words one after the other, so each distinct
     word is encoded once and then looked up. Texts are split at ASCII white space. If the
     tokenizer allows it, they are also lower-cased and split where a mark or digit follows a
-    letter, which leaves far fewer distinct words. The words stay known to later tasks of the
-    same Python process.
+    letter, which leaves far fewer distinct words. Texts with combining marks stay as they are:
+    a tokenizer may compose characters before it ignores case, and some exist only in lower case.
+    The words stay known to later tasks of the same Python process.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -79,7 +82,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes | None]], list[byt
 
     def words_of(text: bytes | None) -> list[bytes]:
         lower = (text or b"").lower()
-        if not finer or any(token in lower for token in verbatim):
+        if not finer or _COMBINING_LEADS.search(lower) or any(token in lower for token in verbatim):
             return (text or b"").split()
         return _LETTERS_END.sub(rb"\g<0> ", lower).split()
 

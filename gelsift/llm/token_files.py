@@ -14,13 +14,13 @@ of each document plus the end (64-bit); the symbols.
 from __future__ import annotations
 
 import os
-import re
 import string
 import struct
 import zlib
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gelsift.llm.batches import text_blocks
 from gelsift.llm.storage import open_store, write_once
 from gelsift.session import output_dir, stored
 from gelsift.sources.tables import read_table
@@ -37,17 +38,22 @@ MAGIC = b"REPAIR01"
 END_ID = 1
 SHARD_IDS = 4_000_000
 ROUNDS = 6
-TEXT_BLOCK = 1000
 MIN_REPEATS = 256
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _CACHED_WORDS = 1_000_000
 
 
-#: The end of a run of ASCII letters within a word, in lower case.
-_LETTERS_END = re.compile(rb"[a-z](?=[!-`{-~])")
-#: First bytes of U+0300 to U+037F, which hold all marks that compose with ASCII letters.
-_COMBINING_LEADS = re.compile(rb"[\xcc\xcd]")
+_SPACE, _LETTER, _MARK, _OTHER = 0, 1, 2, 3
+_SPACES = b" \t\n\r\x0b\x0c"
+#: What each byte is to words: ASCII white space, letters in lower case, visible marks and digits, all else.
+_KINDS = np.array(
+    [
+        _SPACE if c in _SPACES else _LETTER if chr(c) in string.ascii_lowercase else _MARK if 32 < c < 127 else _OTHER
+        for c in range(256)
+    ],
+    np.uint8,
+)
 
 
 def _ignores_case_and_ends_at_letters(tokenizer: Tokenizer) -> bool:
@@ -62,6 +68,33 @@ def _ignores_case_and_ends_at_letters(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _takes_letters_as_they_are(tokenizer: Tokenizer) -> bool:
+    """Whether a word of lower-case ASCII letters reaches the tokenizer's model whole and unchanged."""
+    word = string.ascii_lowercase
+    normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else [(word, None)]
+    return normal == word and [piece for piece, _ in pieces] == [word]
+
+
+def _distinct_words(text: bytes, finer: bool) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Split ``text`` at ASCII white space, if ``finer`` also where a mark follows a lower-case letter.
+
+    Returns the distinct words, which of them stands at each place, and where each place is in ``text``.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    kinds = _KINDS[codes]
+    inside = kinds != _SPACE
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1] | ((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK) if finer else False)
+    offsets = np.append(np.flatnonzero(starts[inside]), np.count_nonzero(inside)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes[inside])]
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers).dictionary_encode()
+    _, ends, letters = words.dictionary.buffers()
+    letters = letters.to_pybytes() if letters else b""
+    ends = np.frombuffer(ends, np.int32, len(words.dictionary) + 1).tolist()
+    return [letters[a:b] for a, b in pairwise(ends)], words.indices.to_numpy(), np.flatnonzero(starts)
+
+
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str) -> Callable[[list[bytes | None]], list[bytes]]:
     """Encode texts to 32-bit ids with a tokenizer that drops white space.
@@ -75,25 +108,46 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes | None]], list[byt
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    finer = _ignores_case_and_ends_at_letters(tokenizer)
+    model = tokenizer.model
+    finer, direct = _ignores_case_and_ends_at_letters(tokenizer), _takes_letters_as_they_are(tokenizer)
     # Tokens such as <|endoftext|> are looked for in the text as it stands.
     verbatim = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[bytes, bytes] = {}
-
-    def words_of(text: bytes | None) -> list[bytes]:
-        lower = (text or b"").lower()
-        if not finer or _COMBINING_LEADS.search(lower) or any(token in lower for token in verbatim):
-            return (text or b"").split()
-        return _LETTERS_END.sub(rb"\g<0> ", lower).split()
-
-    def encode(texts: list[bytes | None]) -> list[bytes]:
-        split = [words_of(t) for t in texts]
+    # First bytes of U+0300 to U+037F, which hold all marks that compose with ASCII letters.
+    as_it_stands = [b"\xcc", b"\xcd", *verbatim]
+    known: dict[bytes, int] = {}  # place of a word's ids among the ends
+    ids, ends = array("I"), array("q", [0])
+
+    def learn(words: list[bytes]) -> None:
+        plain = [w for w in words if direct and w.isalpha() and w.islower()]
+        for word in plain:
+            ids.extend([token.id for token in model.tokenize(word.decode())])
+            ends.append(len(ids))
+        others = [w for w in words if not (direct and w.isalpha() and w.islower())]
+        for found in tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False):
+            ids.extend(found.ids)
+            ends.append(len(ids))
+        known.update(zip(plain + others, range(len(known), len(ends) - 1), strict=True))
+
+    def encode_alike(texts: list[bytes], finer: bool) -> list[bytes]:
         if len(known) > _CACHED_WORDS:
             known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+            del ids[:], ends[1:]
+        words, which, places = _distinct_words(b" ".join(texts), finer)
+        learn([w for w in words if w not in known])
+        which = np.fromiter(map(known.__getitem__, words), np.int64, len(words))[which]
+        word_ends = np.frombuffer(ends, np.int64)
+        sizes = np.diff(word_ends)[which]
+        after = np.cumsum(sizes)
+        found = np.frombuffer(ids, np.uint32)[np.repeat(word_ends[which + 1] - after, sizes) + np.arange(sizes.sum())].tobytes()
+        texts_end = np.searchsorted(places, np.cumsum([len(t) + 1 for t in texts]))
+        return [found[4 * a : 4 * b] for a, b in pairwise([0, *np.append(0, after)[texts_end].tolist()])]
+
+    def encode(texts: list[bytes | None]) -> list[bytes]:
+        lower = [(t or b"").lower() for t in texts]
+        split = [finer and not any(mark in t for mark in as_it_stands) for t in lower]
+        finely = iter(encode_alike([t for t, s in zip(lower, split, strict=True) if s], True))
+        whole = iter(encode_alike([t or b"" for t, s in zip(texts, split, strict=True) if not s], False))
+        return [next(finely if s else whole) for s in split]
 
     return encode
 
@@ -211,6 +265,17 @@ class TokenShard:
         self.starts = take("<i8", docs + 1)
         self.symbols = take(f"<u{width}", symbols)
 
+    def _sizes(self, symbols: np.ndarray) -> np.ndarray:
+        """Number of ids that each symbol stands for."""
+        sizes, new = np.ones(len(symbols), np.int64), symbols >= self.first
+        sizes[new] = self.lengths[symbols[new].astype(np.int64) - self.first]
+        return sizes
+
+    def documents(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all documents, one after the other, and where each one starts, with the end."""
+        starts = np.append(0, np.cumsum(self._sizes(self.symbols)))[self.starts]
+        return expand(self.symbols, self.rules, self.first), starts
+
     def document(self, index: int) -> np.ndarray:
         """All ids of the document at ``index``, its end id included."""
         return expand(self.symbols[self.starts[index] : self.starts[index + 1]], self.rules, self.first)
@@ -218,10 +283,7 @@ class TokenShard:
     def tokens(self, index: int, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of a document; only symbols that reach into them are expanded."""
         symbols = self.symbols[self.starts[index] : self.starts[index + 1]]
-        new = symbols >= self.first
-        size = np.ones(len(symbols), np.int64)
-        size[new] = self.lengths[symbols[new].astype(np.int64) - self.first]
-        ends = np.cumsum(size)
+        ends = np.cumsum(self._sizes(symbols))
         a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         before = int(ends[a - 1]) if a else 0
         return expand(symbols[a:b], self.rules, self.first)[start - before : stop - before]
@@ -259,8 +321,7 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([{"part": part, "seq": seq, "file": name, "n_ids": len(ids)}])
 
         # Words new to a block of texts are encoded in one call.
-        blocks = (b.slice(i, TEXT_BLOCK) for b in batches for i in range(0, b.num_rows, TEXT_BLOCK))
-        for block in blocks:
+        for block in text_blocks(batches, 1):
             encoded = encode(block[1].cast(pa.binary()).to_pylist())
             for doc_id, ids in zip(block[0].to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
@@ -291,15 +352,15 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
             for name, start in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
                 with store.open_input_stream(f"{path}/{name}", compression=None) as f:
                     shard = TokenShard(f.read())
-                rows = []
-                for k, doc_id in enumerate(shard.doc_ids):
-                    ids = shard.document(k)
-                    rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
-                    start += len(ids)
-                columns = zip(*rows, strict=True)
-                yield pa.record_batch(
-                    [pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"]
-                )
+                ids, starts = shard.documents()
+                data, bounds = memoryview(ids.astype("<u4").tobytes()), pairwise((4 * starts).tolist())
+                columns = {
+                    "doc_id": pa.array(shard.doc_ids, pa.int64()),
+                    "start": pa.array(start + starts[:-1]),
+                    "n_tokens": pa.array(np.diff(starts)),
+                    "ids_crc32": pa.array([zlib.crc32(data[a:b]) for a, b in bounds], pa.int64()),
+                }
+                yield pa.record_batch(list(columns.values()), list(columns))
 
     tasks = max(1, min(shards.count(), 16 * shards.sparkSession.sparkContext.defaultParallelism))
     return (

@@ -37,8 +37,10 @@ from gelsift.sources.tables import read_table
 MAGIC = b"REPAIR01"
 END_ID = 1
 SHARD_IDS = 4_000_000
-ROUNDS = 6
-MIN_REPEATS = 256
+#: A rule takes 16 bytes in a file and saves a symbol of two bytes or more wherever it is used.
+MIN_REPEATS = 9
+#: Least number of pairs that a round may replace.
+ROUND_PAIRS = 1000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _CACHED_WORDS = 1_000_000
@@ -173,9 +175,10 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Re-Pair of documents of ``sizes`` ids: returns (symbols, starts, rules, first new symbol).
 
     A round counts all neighbouring pairs and replaces the frequent ones together, from left to
-    right. No pair reaches over the end of a document; ``starts`` has the first symbol of each
-    and the end. New symbols stop at 65,536 while the ids fit below it, which keeps a symbol in
-    two bytes.
+    right; it may use up half of the new symbols that are left. The last round leaves no pair that
+    pays for its rule, or no new symbol. No pair reaches over the end of a document; ``starts`` has
+    the first symbol of each and the end. New symbols stop at 65,536 while the ids fit below it,
+    which keeps a symbol in two bytes.
     """
     symbols = ids.astype(np.uint32)
     last = np.zeros(len(ids), bool)
@@ -183,8 +186,8 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first = int(symbols.max(initial=0)) + 1
     room = 65_536 - first if first < 65_536 else 65_536
     rules = np.zeros((0, 2), np.uint32)
-    for rounds in range(ROUNDS, 0, -1):
-        at, pairs, which = _frequent_pairs(symbols, last, (room - len(rules)) // rounds)
+    while left := room - len(rules):
+        at, pairs, which = _frequent_pairs(symbols, last, min(max(left // 2, ROUND_PAIRS), left))
         if not len(at):
             break
         # In a run of overlapping pairs, as in "a a a a", every other one is replaced.

@@ -253,7 +253,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain none of the ``items``; documents without an id stay."""
     leaks = find_leaks(docs, items).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leaking"), "left_anti")
+    return docs.join(leaks, docs["doc_id"] == leaks["leaking"], "left_anti")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gelsift.sources.tables import read_table
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|(?=<)|\Z)", re.S
 )
 #: Elements whose content is raw text up to their end tag.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
@@ -111,15 +113,27 @@ def _after_raw(page: str, at: int, name: str) -> int:
     return close.end() if close else len(page)
 
 
-def _is_closed(page: str, at: int, name: str, depth: int) -> bool:
-    """Whether ``depth`` open elements called ``name`` all have an end tag after ``at``."""
-    while depth and (tag := _TOKEN.search(page, at)):
-        at, found = tag.end(), (tag[2] or "").lower()
-        if found == name:
-            depth += -1 if tag[1] else 1
-        elif found in _RAW and not tag[1]:
-            at = _after_raw(page, at, found)
-    return not depth
+class LaterTags:
+    """The tags of a page from ``at`` on, by name: found in one pass, however often they are asked for."""
+
+    def __init__(self, page: str, at: int):
+        self.places: dict[str, list[int]] = {}
+        self.open: dict[str, list[int]] = {}  # elements opened less those closed, up to each place
+        while tag := _TOKEN.search(page, at):
+            at, name = tag.end(), (tag[2] or "").lower()
+            open_ = self.open.setdefault(name, [0])
+            open_.append(open_[-1] + (-1 if tag[1] else 1))
+            self.places.setdefault(name, []).append(tag.start())
+            if name in _RAW and not tag[1]:
+                at = _after_raw(page, at, name)
+        self.least = {name: list(accumulate(reversed(n), min))[::-1] for name, n in self.open.items()}
+
+    def close(self, name: str, at: int, depth: int) -> bool:
+        """Whether ``depth`` open elements called ``name`` all have an end tag after ``at``."""
+        if name not in self.places:
+            return False
+        before = bisect_left(self.places[name], at)
+        return self.least[name][before] <= self.open[name][before] - depth
 
 
 def parse(page: str) -> Element:
@@ -127,6 +141,7 @@ def parse(page: str) -> Element:
     root = open_ = Element("html")
     skipped: list[str] = []  # open elements inside an unwanted one, which comes first
     closed: bool | None = None  # whether that one has an end tag, once it matters
+    later: LaterTags | None = None
     at = 0
     while at < len(page):
         tag = _TOKEN.search(page, at)
@@ -157,7 +172,8 @@ def parse(page: str) -> Element:
             continue
         if skipped:
             if name in ("article", "main", "body") and closed is None:
-                closed = _is_closed(page, at, skipped[0], skipped.count(skipped[0]))
+                later = later or LaterTags(page, at)
+                closed = later.close(skipped[0], at, skipped.count(skipped[0]))
             if name in ("article", "main", "body") and not closed:
                 skipped.clear()  # an unclosed menu doesn't swallow the article
             else:

@@ -24,13 +24,17 @@ BUCKET_BITS = 16
 GRAMS = (2, 3, 4)
 #: Uses in the training texts from which a word belongs to the lexicon.
 COMMON = 5
-#: Words of one chain; longer texts are labelled chain by chain.
+#: Words of one chain. Longer texts are labelled chain by chain, so the first and last word of a
+#: chain get their context from one side only.
 CHAIN = 64
 #: Most documents with a language that the field is trained on.
 TRAINING_ROWS = 1000
 EPOCHS = 25
 LEARNING_RATE = 2.0
 
+#: Characters of one piece of a long text; a text's pieces are labelled one after the other.
+PIECE = 200_000
+
 _LETTER = re.compile(r"[^\W\d_]")
 _BETWEEN = np.array([not chr(c).isalpha() for c in range(128)] + [False])
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B1, np.uint32), dtype=np.uint32)
@@ -105,6 +109,21 @@ def forward_backward(emission: np.ndarray, lengths: np.ndarray, transition: np.n
     return marginal, moves
 
 
+def has_letters(text: str) -> bool:
+    """Whether any character is a letter; digits in other forms, such as ``²`` and ``½``, are not."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """Cut a long text at spaces; a word longer than ``PIECE`` stays whole."""
+    start = 0
+    while start < len(text):
+        end = text.find(" ", start + PIECE)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
+
+
 @dataclass
 class LanguageField:
     """Weights of features and transitions for each language."""
@@ -127,13 +146,19 @@ class LanguageField:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and expected share of its words for each text; ``und`` without any letter."""
         out = [(UNKNOWN, 0.0)] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
-        if known:
-            marginal, sizes = self.label([texts[i] for i in known])
-            text = np.repeat(np.arange(len(known)), sizes)
-            shares = np.stack([np.bincount(text, m, len(known)) for m in marginal.T], axis=1) / sizes[:, None]
-            for i, best, share in zip(known, shares.argmax(axis=1), shares.max(axis=1), strict=True):
-                out[i] = (self.languages[best], min(float(share), 1.0))
+        known = [i for i, t in enumerate(texts) if t and has_letters(t)] if self.languages else []
+        pieces = [(k, piece) for k, i in enumerate(known) for piece in _pieces(texts[i])]
+        shares, words = np.zeros((len(known), len(self.languages))), np.zeros(len(known))
+        while pieces:
+            held = np.cumsum([len(piece) for _, piece in pieces])
+            block = pieces[: int(np.searchsorted(held, PIECE)) + 1]
+            del pieces[: len(block)]
+            marginal, sizes = self.label([piece for _, piece in block])
+            text = np.repeat([k for k, _ in block], sizes)
+            shares += np.stack([np.bincount(text, m, len(known)) for m in marginal.T], axis=1)
+            words += np.bincount(text, minlength=len(known))
+        for i, share, n in zip(known, shares, words, strict=True):
+            out[i] = (self.languages[share.argmax()], min(float(share.max() / n), 1.0))
         return out
 
 
@@ -182,14 +207,13 @@ def predict_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     """doc_id, lang_pred and score for every row of ``docs``, from its whole text only.
 
     ``und`` with score 0 stands for a null text or one without letters. Other columns are
-    ignored; repeated rows get equal results.
+    ignored; repeated rows get equal results; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = b[1].to_pylist()
-            found = [p for i in range(0, len(texts), 256) for p in shared.value.predict(texts[i : i + 256])]
+            found = shared.value.predict(b[1].to_pylist())
             columns = [pa.array([p[0] for p in found], pa.string()), pa.array([p[1] for p in found], pa.float64())]
             yield pa.record_batch([b[0], *columns], ["doc_id", "lang_pred", "score"])
 

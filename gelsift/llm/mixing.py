@@ -72,6 +72,24 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, share: float = 1.0, m
     return used.select(columns).unionByName(unused.select(columns))
 
 
+def _chosen(sizes: str, room: str) -> Column:
+    """How many documents of each size to take to fill ``room`` words, the longest first: a map.
+
+    ``sizes`` is an array of (size, n), descending. Documents without words are all taken.
+    """
+
+    def take(done: Column, part: Column) -> Column:
+        fits = F.when(part["size"] > 0, F.least(part["n"], F.floor(done["room"] / part["size"]))).otherwise(part["n"])
+        return F.struct(
+            (done["room"] - fits * part["size"]).alias("room"),
+            F.concat(done["taken"], F.array(F.struct(part["size"].alias("size"), fits.alias("n")))).alias("taken"),
+        )
+
+    none = F.array().cast("array<struct<size:bigint,n:bigint>>")
+    filled = F.aggregate(sizes, F.struct(F.col(room).alias("room"), none.alias("taken")), take)
+    return F.map_from_entries(filled["taken"])
+
+
 def training_mix(
     docs: DataFrame,
     schedules: DataFrame | None = None,
@@ -87,10 +105,11 @@ def training_mix(
     one row per document: ``doc`` (a struct of all its columns), size, source_size, target and
     ``positions``, an array with the place from 0 to 1 of every time it is taken.
 
-    A source is passed over in a fixed random order, again and again, until its target is met; a
-    document is taken if its middle word is still within the target. A null source is a source of
-    its own. A null or empty text has no words, and is taken as often as its neighbours in that
-    order. Repeated rows count each for themselves. The same rows give the same mix.
+    A source is passed over in a fixed random order, again and again, until its target is met.
+    Where the last pass ends, documents of one bucket are chosen to fit, the longest first, so a
+    source misses its target by less than a short document. A null source is a source of its own.
+    A null or empty text has no words, and is taken as often as its neighbours in that order.
+    Repeated rows count each for themselves. The same rows give the same mix.
 
     Running totals are exact without a task that holds a whole source: rows are dealt into small
     buckets that follow the random order, and only the buckets' sums are added up over a source.
@@ -116,30 +135,44 @@ def training_mix(
 
     small = sizes.count() <= 100_000
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = in_buckets(slim).groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+    alike = in_buckets(slim).groupBy("source", "bucket", "size").agg(F.count(F.lit(1)).alias("n"))
+    sums = alike.groupBy("source", "bucket").agg(
+        F.sum(F.col("size") * F.col("n")).alias("words"),
+        # Distinct sizes are few: together they can't exceed the words of a bucket.
+        F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"),
+    )
     sums = sums.withColumn("offset", F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("b")
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    room = F.round(F.col("target") - F.col("passes") * F.col("source_size") - F.col("offset")).cast("long")
     places = stored(
-        sums.join(plan.alias("p"), F.col("b.source").eqNullSafe(F.col("p.source"))).select(
+        sums.join(plan.alias("p"), F.col("b.source").eqNullSafe(F.col("p.source")))
+        .withColumn("passes", passes.cast("int"))
+        .withColumn("room", room)
+        .select(
             F.col("b.source").alias("at_source"), F.col("b.bucket").alias("at_bucket"), "offset",
-            "source_size", "start", "end", "target",
+            "source_size", "start", "end", "target", "passes", (F.col("room") >= F.col("words")).alias("whole"),
+            F.when((F.col("room") > 0) & (F.col("room") < F.col("words")), _chosen("sizes", "room")).alias("chosen"),
         ),
         "bucket-offsets",
     )
     inside = Window.partitionBy("source", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = in_buckets(rows).withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
+    nth = F.row_number().over(Window.partitionBy("source", "bucket", "size").orderBy("draw"))
+    before = F.coalesce(F.sum("size").over(inside), F.lit(0))
+    placed = in_buckets(rows).withColumn("before", before).withColumn("nth", nth).join(
         places, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("bucket") == F.col("at_bucket"))
     )
     middle = F.col("offset") + F.col("before") + F.col("size") / 2
+    again = (F.col("target") > 0) & (F.col("whole") | F.coalesce(F.col("nth") <= F.col("chosen")[F.col("size")], F.lit(False)))
 
     def position(turn: Column) -> Column:
         """Invert start * t + (end - start) * t^2 / 2 = the part of the demand that is met."""
-        met = (turn * F.col("source_size") + middle) / F.col("target") * (F.col("start") + F.col("end")) / 2
+        met = F.least(turn * F.col("source_size") + middle, "target") / F.col("target") * (F.col("start") + F.col("end")) / 2
         root = F.sqrt(F.col("start") ** 2 + 2 * (F.col("end") - F.col("start")) * met)
         return F.when(met > 0, 2 * met / (F.col("start") + root)).otherwise(0.0)
 
     turns = F.filter(
         F.array(*[F.lit(float(i)) for i in range(max_repeats)]),
-        lambda turn: turn * F.col("source_size") + middle < F.col("target"),
+        lambda turn: (turn < F.col("passes")) | ((turn == F.col("passes")) & again),
     )
     return placed.select("doc", "size", "source_size", "target", F.transform(turns, position).alias("positions"))
 
@@ -157,8 +190,12 @@ def mixed_documents(docs: DataFrame, position: str | None = None, **options) ->
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the default mix takes from every row of ``documents``."""
+    """Words that the default mix takes from every row of ``documents``, in the order of first use.
+
+    ``positions`` has the place in training, from 0 to 1, of every time that a document is taken.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mix = training_mix(stored(docs, "document-sizes"), size=F.col("size"))
     taken = (F.size("positions") * F.col("size")).cast("long")
-    return mix.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
+    rows = mix.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"), "positions")
+    return rows.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

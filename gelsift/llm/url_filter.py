@@ -48,10 +48,14 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.encode().lower().decode(), slash + path
 
 
-def rule_keys(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Keys of all rules that could fit, the longest first; ``lengths`` are those of rule paths."""
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
+def rule_keys(host: str, path: str, lengths: list[int], longest_host: int) -> list[str]:
+    """Keys of all rules that could fit, the longest first.
+
+    ``lengths`` are those of rule paths; no rule's host is longer than ``longest_host``.
+    """
+    hosts, at = [host] if len(host) <= longest_host else [], len(host) - longest_host - 1
+    while (at := host.find(".", max(at, 0)) + 1) > 0:
+        hosts.append(host[at:])
     keys = [(len(h) + n, len(h), h + path[:n]) for h in hosts if h for n in lengths if n <= len(path)]
     return [k for _, _, k in sorted(keys, reverse=True)]
 
@@ -133,7 +137,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     Where no rule fits, rule is null and verdict is ``default``. A null URL, or one without
     ``://``, has an empty host and path and fits no rule. Of rules equal in length the one with
     the longer host wins. A rule listed with both verdicts blocks. Rules without a host or a
-    verdict are ignored.
+    verdict are ignored. An empty table gives no rows.
     """
     spark = pages.sparkSession
     host = F.lower(F.substring_index("rule", "/", 1))
@@ -145,16 +149,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         "rules",
     )
     lengths = sorted(r.length for r in rules.select("length").distinct().collect())
+    longest = rules.agg(F.max(F.length("key") - F.col("length"))).first()[0] or 0
     urls = pages.select("page_id", "url")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = {k for url in b[0].to_pylist() for k in rule_keys(*split_url(url), lengths)}
+            found = {k for url in b[0].to_pylist() for k in rule_keys(*split_url(url), lengths, longest)}
             yield pa.record_batch([pa.array(found, pa.string())], ["key"])
 
     universe = urls.select("url").mapInArrow(keys, "key string")
     if rules.count() * BITS_PER_KEY > MAX_FILTER_BITS:
-        return _join_rules(urls, rules, lengths, default)
+        return _join_rules(urls, rules, lengths, longest, default)
     cascades = [
         (verdict, build_cascade(rules.where(F.col("verdict") == verdict).select("key"), universe))
         for verdict in ("allow", "block")
@@ -164,7 +169,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             parts = [split_url(url) for url in b[1].to_pylist()]
-            own = [rule_keys(h, p, lengths) for h, p in parts]
+            own = [rule_keys(h, p, lengths, longest) for h, p in parts]
             flat = [k for ks in own for k in ks]
             page = np.repeat(np.arange(len(own)), [len(ks) for ks in own])
             rule: list[str | None] = [None] * len(own)
@@ -183,14 +188,14 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     return urls.mapInArrow(judge, f"page_id {kind}, host string, path string, rule string, verdict string")
 
 
-def _join_rules(urls: DataFrame, rules: DataFrame, lengths: list[int], default: str) -> DataFrame:
+def _join_rules(urls: DataFrame, rules: DataFrame, lengths: list[int], longest: int, default: str) -> DataFrame:
     """The same result by a join, for lists whose filters are too large to send to executors."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             parts = [split_url(url) for url in b.column("url").to_pylist()]
             columns = [*zip(*parts, strict=True)] or [(), ()]
-            found = [rule_keys(h, p, lengths) for h, p in parts]
+            found = [rule_keys(h, p, lengths, longest) for h, p in parts]
             yield pa.record_batch(
                 [*b.columns, *(pa.array(c, pa.string()) for c in columns), pa.array(found, pa.list_(pa.string()))],
                 [*b.schema.names, "host", "path", "keys"],

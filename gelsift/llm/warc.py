@@ -122,22 +122,23 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with the smallest id
     is stored, the others revisit it. A null html is an empty payload; a null URL leaves the
     target header out. Rows without a page_id can't be referred to and are not archived. Of
-    repeated rows each gets a record. An empty table gives no files.
+    repeated rows each gets a record, and a page may have several payloads. An empty table gives no files.
     """
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html"), F.lit(""))
-    pages = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", html.alias("html"))
+    pages = pages.where("page_id is not null").select(
+        F.col("page_id").cast("long"), "url", html.alias("html"), F.unhex(F.sha1(html)).alias("digest")
+    )
     digests = stored(
-        pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", F.unhex(F.sha1("html")).alias("digest")),
-        "payload-digests",
+        pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", "digest"), "payload-digests"
     )
     # Only digests that occur again are joined, and both inputs are plain scans, so that Spark
     # can split the rows of a page that a large part of the table repeats.
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     first = stored(first.where("n > 1").drop("n"), "repeated-payloads")
-    revisits = digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(first, "digest").where("page_id <> refers_to").distinct()
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = pages.join(stored(revisits, "revisits"), "page_id", "left")
+    rows = pages.join(stored(revisits, "revisits"), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from gelsift.llm import decontamination, language, mixing, simhash, token_files, toxicity
+from gelsift.llm import (
+    decontamination,
+    language,
+    mixing,
+    packing,
+    ranked_search,
+    simhash,
+    spelling,
+    token_files,
+    toxicity,
+)
 from gelsift.llm.components import connected_components
 from gelsift.session import stored
 from gelsift.sources.tables import read_table
@@ -281,3 +294,156 @@ def test_token_files_keep_all_ids_in_order(spark, small_root, odd_documents, tok
         got = sorted(map(tuple, token_files.tokenize_to_files(docs).collect()), key=lambda r: r[1])
         assert got == want
     assert token_files.tokenize_to_files(odd_documents.limit(0)).count() == 0
+
+
+def _near(a, b):
+    """Whether one inserted, deleted or replaced letter turns ``a`` into ``b``."""
+    short, long = sorted((a, b), key=len)
+    if len(long) - len(short) > 1 or a == b:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
+    return short[same + (len(short) == len(long)) :] == long[same + 1 :]
+
+
+def test_spelling_variants_equal_brute_force(rows, monkeypatch):
+    monkeypatch.setattr(spelling, "LIST_WORDS", 3)  # long grams also for few words
+    rnd = random.Random(9)
+    bases = ["".join(rnd.choices("abé", k=rnd.randrange(6, 13))) for _ in range(150)] + ["a" * 9, "a" * 10, "abababab"]
+    counts = {w: rnd.randrange(5, 4000) for w in bases}
+    for w in bases:
+        at = rnd.randrange(len(w))
+        for new in (w[:at] + w[at + 1 :], w[:at] + "b" + w[at:], w[:at] + "c" + w[at + 1 :]):
+            if len(new) >= 6:
+                counts.setdefault(new, rnd.randrange(5, 60))
+    near = {w: [v for v in counts if _near(w, v)] for w in counts}
+    form = {}
+    for w, n in counts.items():
+        best = min(near[w], key=lambda v: (-counts[v], v), default=None)
+        form[w] = best if best and counts[best] >= 5 * n else None
+    root = dict(zip(counts, counts))
+    for _ in counts:
+        root = {w: form[r] or r for w, r in root.items()}
+    got = {r.word: r for r in spelling.spelling_variants(rows(list(counts.items()), "word string, n long")).collect()}
+    assert {w: (r.form, r.root, r.n, r.n_near) for w, r in got.items()} == {
+        w: (form[w], root[w], n, len(near[w])) for w, n in counts.items()
+    }
+    assert all(r.form_n == (counts[r.form] if r.form else None) for r in got.values())
+
+
+def test_words_of_odd_rows(rows, odd_documents):
+    texts = [("Größe GRÖSSE größe×Größe, größe1größe", 1), (None, 2), ("", 3), ("x" * 100_000 + " ", 4)]
+    docs = rows(texts * 2, "text string, word int")
+    assert {tuple(r) for r in spelling.word_counts(docs, 5, 2).collect()} == {
+        ("größe", 6), ("größe×größe", 2), ("x" * 100_000, 2), ("grÖsse", 2),
+    }
+    assert spelling.document_spellings(odd_documents.limit(0)).count() == 0
+    assert spelling.document_spellings(rows(texts * 5, "text string, word int")).count() == 3
+
+
+def _slow_ranking(docs, items, top):
+    found = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    terms = [(i, Counter(found.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")))) for i, t in docs]
+    n_docs, n_terms = sum(bool(c) for _, c in terms), sum(c.total() for _, c in terms)
+    df = Counter(t for _, c in terms for t in c)
+    weight = {t: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for t, n in df.items()}
+    for item, text in items:
+        wanted = set(found.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+        scores = []
+        for i, c in terms:
+            length = 50 + 50 * c.total() * n_docs // max(n_terms, 1)
+            score = sum(weight[t] * (10**9 * c[t] // (1000 * c[t] + 20 * length)) for t in wanted & c.keys())
+            scores += [(-score, i is not None, i or 0, i)] if score else []
+        yield from ((item, rank, s[3], -s[0]) for rank, s in enumerate(sorted(scores)[:top], 1))
+
+
+def test_ranking_equals_brute_force(spark, rows, small_root, odd_documents, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SHARD_DOCS", 60)
+    monkeypatch.setattr(ranked_search, "WINDOW_DOCS", 16)
+    monkeypatch.setattr(ranked_search, "BLOCK_BYTES", 3000)
+    items = [(r.item_id, r.text) for r in read_table(spark, small_root, "benchmark").collect()]
+    items += [(7, None), (None, "the end"), (7, "One two W5 w5"), (8, "?!")]
+    asked = rows(items, "item_id long, text string")
+    for docs in (read_table(spark, small_root, "documents"), odd_documents):
+        want = list(_slow_ranking([(r.doc_id, r.text) for r in docs.collect()], items, 10))
+        got = [tuple(r) for r in ranked_search.rank_documents(docs, asked, 10).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+    assert ranked_search.rank_documents(odd_documents.limit(0), asked).count() == 0
+    assert ranked_search.rank_documents(odd_documents, asked.limit(0)).count() == 0
+
+
+def _slow_best_fit(lengths, capacity):
+    room = []
+    for n in sorted(lengths, reverse=True):
+        tightest = min((r for r in room if r >= n), default=capacity)
+        if tightest in room:
+            room.remove(tightest)
+        room.append(tightest - n)
+    return sorted(room)
+
+
+def test_packing_equals_best_fit_one_by_one(rows):
+    rnd = random.Random(11)
+    for capacity in (1, 7, 20, 64):
+        lengths = [min(capacity, 1 + int(rnd.expovariate(4 / capacity))) for _ in range(400)]
+        data = [(n, None if i % 9 else "x", i) for i, n in enumerate(lengths)]
+        pieces = rows(data, "length int, sequence string, part int").repartition(5)
+        packed = packing.pack(pieces, capacity).collect()
+        assert sorted((r.length, r.sequence, r.part) for r in packed if r.sequence) == sorted(d for d in data if d[1])
+        used = {}
+        for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+            assert r.offset == used.get(r.sequence_id, 0)
+            used[r.sequence_id] = r.offset + r.length
+        assert sorted(capacity - n for n in used.values()) == _slow_best_fit(lengths, capacity)
+    assert packing.pack(pieces.limit(0), capacity).count() == 0
+
+
+def test_packed_sequences_hold_all_tokens(odd_documents, tokenizer_json):
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    pieces = stored(packing.token_pieces(odd_documents, tokenizer_json), "pieces")
+    texts = sorted(
+        np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
+        for r in odd_documents.collect()
+    )
+    packed = packing.pack(pieces.withColumn("length", (F.length("ids") / 4).cast("int"))).collect()
+    by_start = sorted(packed, key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.start))
+    assert sum(len(r.ids) for r in packed) == sum(map(len, texts))
+    assert b"".join(r.ids for r in by_start if r.doc_id == 5 and r.piece == 0) == max(texts, key=len)[:8192]
+    sequences = packing.packed_sequences(packing.pack(pieces.withColumn("length", (F.length("ids") / 4).cast("int"))))
+    joined = {r.sequence_id: bytes(r.ids) for r in sequences.collect()}
+    assert all(len(ids) <= 8192 for ids in joined.values()) and sum(map(len, joined.values())) == sum(map(len, texts))
+    assert packing.token_pieces(odd_documents.limit(0), tokenizer_json).count() == 0
+
+
+def test_taken_words_fit_each_target(spark, rows, mid_root):
+    tables = [read_table(spark, mid_root, "documents"), rows([(i, "w " * 5, "a" if i else "b") for i in range(9)], "doc_id long, text string, source string")]
+    for docs in tables:
+        mix = mixing.training_mix(docs).collect()
+        taken, target, shortest = Counter(), {}, {}
+        for r in mix:
+            taken[r.doc.source] += r.size * len(r.positions)
+            target[r.doc.source] = r.target
+            shortest[r.doc.source] = min(r.size or 9, shortest.get(r.doc.source, 9))
+        assert all(abs(taken[s] - t) <= max(shortest[s], 0.01 * t) for s, t in target.items())
+
+
+def test_other_forms_of_digits_are_no_letters():
+    field = language.train(["the end of the line", "der und die das"] * 9, ["en", "de"] * 9)
+    assert [p[0] for p in field.predict(["10²", "½ ①", "²a", None])] == ["und", "und", field.predict(["a"])[0][0], "und"]
+
+
+def test_long_texts_are_labelled_in_pieces(monkeypatch):
+    field = language.train(["the end of the line", "der und die das"] * 9, ["en", "de"] * 9)
+    text = "the end of the line " * 64
+    whole = field.predict([text, "der das"])
+    monkeypatch.setattr(language, "PIECE", 1280)
+    assert [p[0] for p in field.predict([text, "der das"])] == [p[0] for p in whole]
+    assert field.predict([text])[0][1] == pytest.approx(whole[0][1], abs=0.01)
+
+
+def test_pipeline_of_odd_rows(spark, odd_documents, tmp_path):
+    odd = odd_documents.withColumn("mix_position", F.lit("x")).withColumn("leaking", F.lit(1)).withColumn("copy_id", F.lit(1))
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, 0), (9, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "w5 w6 w7 w8 w9 w10")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    written = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert written <= {r.doc_id for r in odd.collect()} and not written & {5, 6}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -160,3 +161,31 @@ def test_vector_search_equals_brute_force(rows, monkeypatch):
     got = vector_search.top_inner_products(table, F.col("vec_id") % 100 == 0)
     assert sorted(map(tuple, got.collect())) == _slow_search(good, 10)
     assert vector_search.top_inner_products(table.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_a_page_fetched_twice_keeps_all_its_payloads(rows, tmp_path):
+    pages = [(1, "u", "same"), (5, "u", "same"), (5, "u", "other"), (5, "u", "third"), (6, "u", "third")]
+    files = warc.write_archives(rows(pages, "page_id long, url string, html string"), f"file://{tmp_path}")
+    got = warc.read_archives(files, f"file://{tmp_path}").collect()
+    digests = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for _, _, t in pages}
+    stored = {r.payload_digest for r in got if r.record_type == "response"}
+    assert len(got) == len(pages) and stored == set(digests.values())
+    assert {(r.page_id, r.refers_to) for r in got if r.refers_to} == {(5, 1), (6, 5)}
+
+
+def _seconds(page):
+    start = time.process_time()
+    html_text.main_text(page)
+    return time.process_time() - start
+
+
+def test_time_for_broken_markup_follows_its_length():
+    for part, end in (("<nav><article>", ""), ("<a b ", '"'), ("<a b=' ", "")):
+        assert _seconds(part * 16_000 + end) < 4 * _seconds(part * 8_000 + end) + 0.5
+    assert html_text.main_text("<nav>menu<article><p>A story, at last.</article>") == "A story, at last."
+
+
+def test_rules_of_very_long_hosts():
+    host = "." * 100_000 + "a.example.com"
+    assert url_filter.rule_keys(host, "/x", [1], 11) == ["example.com/", "com/"]
+    assert url_filter.rule_keys("example.com", "/x", [1, 2], 11) == ["example.com/x", "example.com/", "com/x", "com/"]

@@ -1,8 +1,13 @@
 """Prepare a training corpus: from raw documents to compressed token files.
 
 Each stage takes (spark, docs, root) and returns a DataFrame; all but the last return documents
-with the columns they came with, to which mixing adds the place in training. ``root`` is the
-folder with the other tables.
+with the columns they came with, to which mixing adds the place in training; a column of that name is
+replaced. ``root`` is the folder with the other tables.
+
+No stage fails on nulls, empty or very long texts, repeated rows or an empty table, which stays
+empty. Null and empty texts count as texts without words: no stage takes them for toxic or for a
+leak, all of them are copies of each other, and they are mixed and written like others. Rows
+without a doc_id can't be told apart, so the stages that drop copies and leaks keep them.
 """
 
 from __future__ import annotations
@@ -38,7 +43,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each source to its target weight; a document stands there as often as it is taken."""
-    return mixed_documents(docs, position=POSITION)
+    return mixed_documents(docs.drop(POSITION), position=POSITION)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

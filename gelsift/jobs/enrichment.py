@@ -16,6 +16,8 @@ from gelsift.functions import hsp
 from gelsift.functions.numbers import number
 from gelsift.jobs import sql_fragments as q
 from gelsift.operators import clean, enrich, libraries, validate
+from gelsift.session import output_dir, stored
+from gelsift.sources.sinks import write_csv, write_parquet
 from gelsift.sources.tables import read_table
 
 _RUN_COLS = ", ".join(q.run_columns(True))
@@ -45,21 +47,41 @@ def _valid_keyed(spark: SparkSession, root: str, table: str = "experiments") ->
 # ---------------------------------------------------------------- whole-table enrichment
 
 
-def enrich_experiments(spark: SparkSession, root: str) -> DataFrame:
+REJECTED_FILE = "rejected_workbooks.csv"
+
+
+def list_rejected(spark: SparkSession, root: str, table: str, out_dir: str) -> None:
+    """Write the workbooks of ``table`` that fail validation, with their counts, to ``out_dir``."""
+    rejected = validate_process_for(spark, root, table).where(~F.col("valid"))
+    write_csv(rejected, f"{out_dir}/{REJECTED_FILE}", single_file=True)
+
+
+def enriched_experiments(spark: SparkSession, root: str) -> DataFrame:
     """Usable experiment runs of valid workbooks with id, rounded values and distances."""
     a, b, c = _libs(spark, root)
     return enrich.enrich_runs(read_table(spark, root, "experiments"), a, b, c)
 
 
+def enrich_experiments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Enriched experiment runs; rejected workbooks are listed in ``out_dir``."""
+    list_rejected(spark, root, "experiments", out_dir or output_dir(spark, "enrichment"))
+    return enriched_experiments(spark, root)
+
+
 ENRICH_EXPERIMENTS_SQL = (
     f"WITH {q.ml_table_ctes('experiments', True)} SELECT {_RUN_COLS}, {_DERIVED} FROM ml"
 )
 
 
-def build_ml_table(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched experiment runs with the attributes of their three materials."""
+ML_TABLE_FILE = "ml_table_merged.csv"
+
+
+def build_ml_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Enriched experiment runs with the attributes of their three materials, also written as CSV."""
     a, b, c = _libs(spark, root)
-    return enrich.ml_table(read_table(spark, root, "experiments"), a, b, c)
+    ml = stored(enrich.ml_table(read_table(spark, root, "experiments"), a, b, c), "ml-table")
+    write_csv(ml, f"{out_dir or output_dir(spark, 'ml-table')}/{ML_TABLE_FILE}")
+    return ml
 
 
 BUILD_ML_TABLE_SQL = (
@@ -67,10 +89,16 @@ BUILD_ML_TABLE_SQL = (
 )
 
 
-def enrich_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Candidate runs enriched and joined exactly like experiments; the label is all null."""
+def enrich_candidates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Candidate runs enriched and joined exactly like experiments; the label is all null.
+
+    They are written to ``out_dir``, beside the list of rejected workbooks, and read back from there.
+    """
+    out = out_dir or output_dir(spark, "candidates")
+    list_rejected(spark, root, "candidates", out)
     a, b, c = _libs(spark, root)
-    return enrich.ml_table(read_table(spark, root, "candidates"), a, b, c)
+    path = write_parquet(enrich.ml_table(read_table(spark, root, "candidates"), a, b, c), f"{out}/enriched_candidates")
+    return spark.read.parquet(path)
 
 
 ENRICH_CANDIDATES_SQL = (
@@ -145,7 +173,7 @@ HSP_DISTANCE_SQL = (
 
 def hsp_pair_distances(spark: SparkSession, root: str) -> DataFrame:
     """The three distances of every valid keyed run, each from its own materials."""
-    return enrich_experiments(spark, root).select(
+    return enriched_experiments(spark, root).select(
         "source_file", "sheet_row", *enrich.DISTANCE_COLUMNS
     )
 

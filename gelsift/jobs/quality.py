@@ -19,6 +19,7 @@ from gelsift.jobs.enrichment import lab_of
 from gelsift.operators import metrics
 from gelsift.operators.folds import assign_folds
 from gelsift.operators.training_sets import check_labels, complete_target_rows, labelled_rows
+from gelsift.session import stored
 
 CFG = DEFAULT_CONFIG
 _ML = q.ml_table_ctes("experiments", True)
@@ -100,14 +101,14 @@ ACCURACY_SQL = (
 def _formulation_mean_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Complete runs with ``pred_<t>``: the mean of t over complete runs of the formulation.
 
-    The means are a grouped aggregate joined back on the formulation id, so a formulation
-    with very many replicates is combined map-side rather than windowed in one task.
+    The means are a grouped aggregate joined back on the formulation id. Both sides are stored
+    first, so that adaptive execution can split the runs of a formulation with very many replicates.
     """
-    complete = complete_target_rows(_ml(spark, root), CFG).select(
-        "source_file", "formulation_id", *_TARGETS
+    complete = stored(
+        complete_target_rows(_ml(spark, root), CFG).select("source_file", "formulation_id", *_TARGETS), "complete-runs"
     )
     means = complete.groupBy("formulation_id").agg(*[F.avg(t).alias(f"pred_{t}") for t in _TARGETS])
-    return complete.join(means, "formulation_id").withColumn("lab", lab_of())
+    return complete.join(stored(means, "formulation-means"), "formulation_id").withColumn("lab", lab_of())
 
 
 def _regression(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gelsift.operators.positions import add_positions
+
 
 def sql_double(x: float | None) -> str:
     """A double literal for Spark SQL that reads back to exactly ``x``."""
@@ -126,19 +128,38 @@ def category_counts(train: DataFrame, categorical: list[str]) -> DataFrame:
     )
 
 
-def numeric_medians(
-    train: DataFrame, numeric: list[str], approx: bool = False
-) -> tuple[dict[str, int], dict[str, float | None]]:
-    """Non-null count and median of every numeric column, in one aggregate pass."""
-    aggs = []
-    for i, c in enumerate(numeric):
-        x = F.col(_q(c)).cast("double")
-        med = F.percentile_approx(x, 0.5, 10000) if approx else F.median(x)
-        aggs += [F.count(x).alias(f"n{i}"), med.cast("double").alias(f"m{i}")]
-    row = train.agg(*aggs).first()
-    counts = {c: int(row[f"n{i}"]) for i, c in enumerate(numeric)}
-    medians = {c: row[f"m{i}"] for i, c in enumerate(numeric)}
-    return counts, medians
+def exact_medians(values: DataFrame, groups: list[str]) -> DataFrame:
+    """Median of ``value`` in every group and the number ``n`` of its values; nulls don't count.
+
+    Values get their positions from a distributed sort, so no task holds all those of a group.
+    """
+    placed = add_positions(values.where("value is not null"), [F.col("value")], groups, name="_place")
+    sizes = placed.groupBy(*groups).agg(F.max("_place").alias("n"))
+    # The middle position, or the two around the middle of an even number.
+    middle = (2 * F.col("_place")).between(F.col("n"), F.col("n") + 2)
+    return placed.join(sizes, groups).where(middle).groupBy(*groups).agg(F.first("n").alias("n"), F.avg("value").alias("median"))
+
+
+def column_medians(train: DataFrame, numeric: list[str], approx: bool = False) -> DataFrame:
+    """column_name, n_non_null and median of every numeric column; null without any value."""
+    columns = [F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("double").alias("value")) for c in numeric]
+    values = train.select(F.inline(F.array(*columns)))
+    if approx:
+        return values.groupBy("column_name").agg(
+            F.count("value").alias("n_non_null"), F.percentile_approx("value", 0.5, 10000).alias("median")
+        )
+    known = train.sparkSession.createDataFrame([(c,) for c in numeric], "column_name string")
+    found = known.join(exact_medians(values, ["column_name"]), "column_name", "left")
+    return found.select("column_name", F.coalesce("n", F.lit(0)).alias("n_non_null"), "median")
+
+
+def category_modes(train: DataFrame, categorical: list[str]) -> DataFrame:
+    """column_name, mode (ties to the smallest) and n_mode of every text column; null without any value."""
+    first = F.min(F.struct((-F.col("n")).alias("less"), "category")).alias("first")
+    best = category_counts(train, categorical).groupBy("column_name").agg(first)
+    known = train.sparkSession.createDataFrame([(c,) for c in categorical], "column_name string")
+    count = F.coalesce(-F.col("first.less"), F.lit(0)).alias("n_mode")
+    return known.join(best, "column_name", "left").select("column_name", F.col("first.category").alias("mode"), count)
 
 
 def fit_features(
@@ -150,12 +171,13 @@ def fit_features(
 ) -> FeatureFit:
     """Learn all statistics on ``train``; at most four small aggregate jobs.
 
-    ``approx_medians`` swaps the exact median (whose buffer grows with a column's distinct
-    values) for a bounded-memory sketch with 1e-4 rank error, for very large training sets.
+    ``approx_medians`` swaps the exact median, which sorts all values, for a sketch with 1e-4
+    rank error, for very large training sets.
     """
     fit = FeatureFit(numeric=list(numeric), categorical=list(categorical))
     if numeric:
-        fit.n_non_null, fit.medians = numeric_medians(train, numeric, approx_medians)
+        for r in column_medians(train, numeric, approx_medians).collect():  # one row for each column
+            fit.n_non_null[r["column_name"]], fit.medians[r["column_name"]] = r["n_non_null"], r["median"]
         kept = fit.kept
         fit.poly_terms = poly_term_list(kept) if with_poly else []
         if kept:

@@ -10,10 +10,10 @@ import os
 
 import pytest
 
-from gelsift.jobs import analytics, enrichment, quality
+from gelsift.jobs import analytics, enrichment, quality, screening
 from oracle import assert_same
 
-MODULES = (enrichment, analytics, quality)
+MODULES = (enrichment, analytics, quality, screening)
 
 
 def _pairs():

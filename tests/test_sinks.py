@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from gelsift.jobs import analytics, modeling
+from gelsift.jobs import analytics, enrichment, modeling
+from gelsift.operators import training_sets
 from gelsift.operators.enrich import libraries
 from gelsift.operators.metrics import roc_auc_by
-from gelsift.sources.sinks import read_csv, write_csv
+from gelsift.sources.sinks import read_csv, write_csv, write_parquet
 from gelsift.sources.tables import read_table
 from gelsift.sources.versioned import merge_keyed, read_latest
 
@@ -48,3 +50,40 @@ def test_clean_libraries_are_plain_scans(spark, small_root):
     tables = [read_table(spark, small_root, t) for t in ("monomers", "polymers", "solvents")]
     for library in libraries(*tables):
         assert "Aggregate" not in library._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_enrichment_lists_rejected_workbooks(spark, mid_root, tmp_path):
+    for table, job in (("experiments", enrichment.enrich_experiments), ("candidates", enrichment.enrich_candidates)):
+        out = str(tmp_path / table)
+        kept = job(spark, mid_root, out)
+        report = enrichment.validate_process_for(spark, mid_root, table)
+        listed = read_csv(spark, f"{out}/rejected_workbooks.csv", report.schema)
+        assert sorted(map(str, listed.collect())) == sorted(str(r) for r in report.collect() if not r.valid)
+        assert kept.join(listed, "source_file").isEmpty() and not kept.isEmpty()
+    assert spark.read.parquet(str(tmp_path / "candidates/enriched_candidates")).count() == kept.count()
+
+
+def test_ml_table_is_written_as_csv(spark, small_root, tmp_path):
+    ml = enrichment.build_ml_table(spark, small_root, str(tmp_path))
+    got = read_csv(spark, str(tmp_path / enrichment.ML_TABLE_FILE), ml.schema)
+    assert got.exceptAll(ml).isEmpty() and ml.exceptAll(got).isEmpty()
+
+
+def test_enriched_runs_read_back_unchanged_also_when_written_again(spark, small_root, tmp_path):
+    runs, path = enrichment.enriched_experiments(spark, small_root), str(tmp_path / "runs")
+    for _ in range(2):
+        got = spark.read.parquet(write_parquet(runs, path))
+        assert got.exceptAll(runs).isEmpty() and runs.exceptAll(got).isEmpty()
+
+
+def test_training_sets_reject_unusable_tables(spark):
+    runs = spark.createDataFrame([(float(i % 2), 1.0) for i in range(12)], "formable double, x double")
+    assert training_sets.check_labels(runs) == (6, 6)
+    for bad in (runs.limit(7), runs.withColumn("formable", F.col("formable") * 2), runs.limit(0)):
+        with pytest.raises(training_sets.TrainingDataError):
+            training_sets.check_labels(bad)
+    with pytest.raises(training_sets.TrainingDataError):
+        training_sets.complete_target_rows(runs)
+    some = runs.withColumn("toughness", F.lit(None).cast("double"))
+    with pytest.raises(training_sets.TrainingDataError):
+        training_sets.check_not_empty(training_sets.complete_target_rows(some), "the training set")

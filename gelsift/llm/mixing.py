@@ -17,6 +17,8 @@ from gelsift.sources.tables import read_table
 MAX_REPEATS = 3
 #: Rows of one source that are put in order by one window.
 ROWS_PER_BUCKET = 4096
+#: Shortest documents of a bucket that are kept back to fill what others leave of a target.
+FILLERS = 32
 
 
 def word_count(text: str | Column) -> Column:
@@ -73,20 +75,25 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, share: float = 1.0, m
 
 
 def _chosen(sizes: str, room: str) -> Column:
-    """How many documents of each size to take to fill ``room`` words, the longest first: a map.
+    """Take documents in random order, each if it fits into what is left of ``room`` words.
 
-    ``sizes`` is an array of (size, n), descending. Documents without words are all taken.
+    The shortest come last, to fill the rest. ``sizes`` is an array of (size, draw, n) with ``n``
+    equal rows each, ascending. Returns how many of them are taken, by draw and size.
     """
+    others = F.slice(sizes, FILLERS + 1, F.size(sizes))
+    others = F.array_sort(others, lambda a, b: F.when(a["draw"] < b["draw"], -1).when(a["draw"] > b["draw"], 1).otherwise(0))
+    in_turn = F.concat(others, F.reverse(F.slice(sizes, 1, FILLERS)))
 
     def take(done: Column, part: Column) -> Column:
         fits = F.when(part["size"] > 0, F.least(part["n"], F.floor(done["room"] / part["size"]))).otherwise(part["n"])
+        key = F.struct(part["draw"].alias("draw"), part["size"].alias("size")).alias("key")
         return F.struct(
             (done["room"] - fits * part["size"]).alias("room"),
-            F.concat(done["taken"], F.array(F.struct(part["size"].alias("size"), fits.alias("n")))).alias("taken"),
+            F.concat(done["taken"], F.array(F.struct(key, fits.alias("n")))).alias("taken"),
         )
 
-    none = F.array().cast("array<struct<size:bigint,n:bigint>>")
-    filled = F.aggregate(sizes, F.struct(F.col(room).alias("room"), none.alias("taken")), take)
+    none = F.array().cast("array<struct<key:struct<draw:bigint,size:bigint>,n:bigint>>")
+    filled = F.aggregate(in_turn, F.struct(F.col(room).alias("room"), none.alias("taken")), take)
     return F.map_from_entries(filled["taken"])
 
 
@@ -106,8 +113,8 @@ def training_mix(
     ``positions``, an array with the place from 0 to 1 of every time it is taken.
 
     A source is passed over in a fixed random order, again and again, until its target is met.
-    Where the last pass ends, documents of one bucket are chosen to fit, the longest first, so a
-    source misses its target by less than a short document. A null source is a source of its own.
+    Where the last pass ends, documents that no longer fit are skipped and short ones fill the rest, so
+    a source misses its target by less than a short document. A null source is a source of its own.
     A null or empty text has no words, and is taken as often as its neighbours in that order.
     Repeated rows count each for themselves. The same rows give the same mix.
 
@@ -135,11 +142,11 @@ def training_mix(
 
     small = sizes.count() <= 100_000
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    alike = in_buckets(slim).groupBy("source", "bucket", "size").agg(F.count(F.lit(1)).alias("n"))
+    alike = in_buckets(slim).groupBy("source", "bucket", "draw", "size").agg(F.count(F.lit(1)).alias("n"))
     sums = alike.groupBy("source", "bucket").agg(
         F.sum(F.col("size") * F.col("n")).alias("words"),
-        # Distinct sizes are few: together they can't exceed the words of a bucket.
-        F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"),
+        # Equal rows are one entry, so an array is no longer than a bucket has documents.
+        F.sort_array(F.collect_list(F.struct("size", "draw", "n"))).alias("sizes"),
     )
     sums = sums.withColumn("offset", F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("b")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -156,13 +163,13 @@ def training_mix(
         "bucket-offsets",
     )
     inside = Window.partitionBy("source", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
-    nth = F.row_number().over(Window.partitionBy("source", "bucket", "size").orderBy("draw"))
+    nth = F.row_number().over(Window.partitionBy("source", "bucket", "draw", "size").orderBy("draw"))
     before = F.coalesce(F.sum("size").over(inside), F.lit(0))
     placed = in_buckets(rows).withColumn("before", before).withColumn("nth", nth).join(
         places, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("bucket") == F.col("at_bucket"))
     )
     middle = F.col("offset") + F.col("before") + F.col("size") / 2
-    again = (F.col("target") > 0) & (F.col("whole") | F.coalesce(F.col("nth") <= F.col("chosen")[F.col("size")], F.lit(False)))
+    again = (F.col("target") > 0) & (F.col("whole") | F.coalesce(F.col("nth") <= F.element_at("chosen", F.struct("draw", "size")), F.lit(False)))
 
     def position(turn: Column) -> Column:
         """Invert start * t + (end - start) * t^2 / 2 = the part of the demand that is met."""

@@ -143,25 +143,30 @@ def training_mix(
     small = sizes.count() <= 100_000
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     alike = in_buckets(slim).groupBy("source", "bucket", "draw", "size").agg(F.count(F.lit(1)).alias("n"))
-    sums = alike.groupBy("source", "bucket").agg(
-        F.sum(F.col("size") * F.col("n")).alias("words"),
-        # Equal rows are one entry, so an array is no longer than a bucket has documents.
-        F.sort_array(F.collect_list(F.struct("size", "draw", "n"))).alias("sizes"),
-    )
+    alike = stored(alike, "bucket-rows")
+    sums = alike.groupBy("source", "bucket").agg(F.sum(F.col("size") * F.col("n")).alias("words"))
     sums = sums.withColumn("offset", F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("b")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     room = F.round(F.col("target") - F.col("passes") * F.col("source_size") - F.col("offset")).cast("long")
-    places = stored(
+    offsets = stored(
         sums.join(plan.alias("p"), F.col("b.source").eqNullSafe(F.col("p.source")))
         .withColumn("passes", passes.cast("int"))
         .withColumn("room", room)
         .select(
-            F.col("b.source").alias("at_source"), F.col("b.bucket").alias("at_bucket"), "offset",
-            "source_size", "start", "end", "target", "passes", (F.col("room") >= F.col("words")).alias("whole"),
-            F.when((F.col("room") > 0) & (F.col("room") < F.col("words")), _chosen("sizes", "room")).alias("chosen"),
+            F.col("b.source").alias("at_source"), F.col("b.bucket").alias("at_bucket"), "offset", "source_size",
+            "start", "end", "target", "passes", "room", (F.col("room") >= F.col("words")).alias("whole"),
         ),
         "bucket-offsets",
     )
+    # Only the one bucket of a source in which its last pass ends is looked at row by row.
+    ends = offsets.where("room > 0 and not whole").select("at_source", "at_bucket", "room")
+    ends = alike.join(ends, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("bucket") == F.col("at_bucket")))
+    ends = ends.groupBy("source", "bucket").agg(
+        F.sort_array(F.collect_list(F.struct("size", "draw", "n"))).alias("sizes"), F.first("room").alias("room")
+    )
+    ends = ends.select(F.col("source").alias("end_source"), F.col("bucket").alias("end_bucket"), _chosen("sizes", "room").alias("chosen"))
+    at_end = F.col("at_source").eqNullSafe(F.col("end_source")) & (F.col("at_bucket") == F.col("end_bucket"))
+    places = stored(offsets.join(ends, at_end, "left").drop("end_source", "end_bucket", "room"), "bucket-places")
     inside = Window.partitionBy("source", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
     nth = F.row_number().over(Window.partitionBy("source", "bucket", "draw", "size").orderBy("draw"))
     before = F.coalesce(F.sum("size").over(inside), F.lit(0))

@@ -175,8 +175,7 @@ def score_stream(
 ) -> StreamingQuery:
     """Score arriving candidate rows with loaded models, as batch prediction does.
 
-    The models are loaded once by the caller and applied in the same narrow stage as batch
-    scoring; a candidate workbook is released only while all its keyed rows pass validation.
+    The models are loaded once by the caller; a candidate workbook is released only while all its keyed rows pass validation.
     """
     from gelsift.plans.prediction import score_candidates
 

@@ -71,3 +71,27 @@ def add_positions(
     joined = tagged.join(blocks, cond, "inner")
     position = F.col("_before") + (F.col("_local") - F.col("_start")) + F.lit(1)
     return joined.withColumn(name, position.cast("long")).select(*df.columns, name)
+
+
+def add_running_sums(
+    df: DataFrame,
+    order: Sequence[Column],
+    group_cols: Sequence[str],
+    sums: dict[str, str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """For each ``{name: column}`` add ``name``: the column's sum over the group's rows up to this one.
+
+    Works like ``add_positions``: sums within range partitions, plus those of the partitions before.
+    ``group_cols`` have no nulls, and ``order`` is total within a group.
+    """
+    sort_cols = [*[F.col(g).asc() for g in group_cols], *order]
+    ranged = df.repartitionByRange(_partitions(df, partitions), *sort_cols)
+    tagged = reliable_checkpoint(ranged.withColumn("_part", F.spark_partition_id()))
+    own = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = tagged.groupBy("_part", *group_cols).agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
+    before = [F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in sums]
+    summed = tagged.withColumns({name: F.sum(c).over(own) for name, c in sums.items()})
+    joined = summed.join(blocks.select("_part", *group_cols, *before), ["_part", *group_cols])
+    return joined.select(*df.columns, *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in sums])

@@ -36,6 +36,11 @@ def _norm(v):
     return v
 
 
+def _same_but_for_rounding(a, b) -> bool:
+    """Values halfway between two 6-decimal numbers may be rounded to either."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.001e-6)
+
+
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
@@ -51,4 +56,4 @@ def assert_same(spark_df, root: str, sql: str) -> None:
     g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert a == b or all(map(_same_but_for_rounding, a, b)), (a, b)

@@ -10,10 +10,10 @@ import os
 
 import pytest
 
-from gelsift.jobs import analytics, enrichment, quality, screening
+from gelsift.jobs import analytics, comparisons, enrichment, quality, screening
 from oracle import assert_same
 
-MODULES = (enrichment, analytics, quality, screening)
+MODULES = (enrichment, analytics, quality, screening, comparisons)
 
 
 def _pairs():

@@ -24,15 +24,16 @@ BUCKET_BITS = 16
 GRAMS = (2, 3, 4)
 #: Uses in the training texts from which a word belongs to the lexicon.
 COMMON = 5
-#: Words of one chain. Longer texts are labelled chain by chain, so the first and last word of a
-#: chain get their context from one side only.
+#: Words of one chain. Many chains are worked on side by side. Labelling carries what it knows from a
+#: text's chains to their neighbours, so a cut changes nothing; training takes each chain by itself.
 CHAIN = 64
 #: Most documents with a language that the field is trained on.
 TRAINING_ROWS = 1000
 EPOCHS = 25
 LEARNING_RATE = 2.0
 
-#: Characters of one piece of a long text; a text's pieces are labelled one after the other.
+#: Characters of one piece of a long text. Pieces are labelled one after the other, in memory that the
+#: text's length doesn't change, and are carried over like chains.
 PIECE = 200_000
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -82,30 +83,69 @@ def _chains(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(text)), lengths) * CHAIN + within, lengths, text
 
 
-def forward_backward(emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spans(emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """For each chain, the weight of all ways from each label of its first word to each of its last.
+
+    Each chain's weights are scaled to at most 1.
+    """
+    e = np.exp(emission - emission.max(axis=2, keepdims=True))
+    t = np.exp(transition - transition.max())
+    spans = np.eye(e.shape[2]) * e[:, 0, None]
+    for i in range(1, int(lengths.max(initial=0))):
+        longer = np.flatnonzero(lengths > i)
+        s = (spans[longer] @ t) * e[longer, i, None]
+        spans[longer] = s / s.max(axis=(1, 2), keepdims=True)
+    return spans
+
+
+def _carried(
+    spans: np.ndarray, transition: np.ndarray, text: np.ndarray, entry: np.ndarray, leave: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each span say about its first and its last label.
+
+    Spans with equal ``text`` follow each other. ``entry`` and ``leave`` say what comes before and after each text.
+    """
+    t = np.exp(transition - transition.max())
+    before, after = entry[text], leave[text]
+    joints = np.flatnonzero(text[1:] == text[:-1])
+    for i in joints:
+        weights = before[i] @ spans[i] @ t
+        before[i + 1] = weights / weights.sum()
+    for i in joints[::-1]:
+        weights = t @ (spans[i + 1] @ after[i + 1])
+        after[i] = weights / weights.sum()
+    return before, after
+
+
+def forward_backward(
+    emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of every word, and expected transitions over all chains.
 
     ``emission`` is (chains, CHAIN, labels) in logs. Words past a chain's length count for nothing.
+    ``before`` and ``after`` weigh the labels of each chain's first and last word by what surrounds it.
     """
     chains, steps, _ = emission.shape
     e = np.exp(emission - emission.max(axis=2, keepdims=True))
     t = np.exp(transition - transition.max())
     ahead = np.empty_like(e)
-    ahead[:, 0] = e[:, 0] / e[:, 0].sum(axis=1, keepdims=True)
+    ahead[:, 0] = e[:, 0] * before
+    ahead[:, 0] /= ahead[:, 0].sum(axis=1, keepdims=True)
     for i in range(1, steps):
         a = (ahead[:, i - 1] @ t) * e[:, i]
         ahead[:, i] = a / a.sum(axis=1, keepdims=True)
     marginal, moves = np.zeros_like(e), np.zeros_like(t)
-    behind = np.ones((chains, e.shape[2]))
+    after = np.broadcast_to(after, (chains, e.shape[2]))
+    behind = after
     for i in range(steps - 1, -1, -1):
         m = ahead[:, i] * behind
         marginal[:, i] = np.where((i < lengths)[:, None], m / m.sum(axis=1, keepdims=True), 0)
         if i:
-            after = np.where((i < lengths)[:, None], e[:, i] * behind, 0)
-            scale = np.einsum("ci,ij,cj->c", ahead[:, i - 1], t, after)
-            moves += t * (ahead[:, i - 1].T @ (after / np.where(scale > 0, scale, 1)[:, None]))
-            before = after @ t.T
-            behind = np.where((i < lengths)[:, None], before / np.maximum(before.sum(axis=1, keepdims=True), 1e-300), 1.0)
+            here = np.where((i < lengths)[:, None], e[:, i] * behind, 0)
+            scale = np.einsum("ci,ij,cj->c", ahead[:, i - 1], t, here)
+            moves += t * (ahead[:, i - 1].T @ (here / np.where(scale > 0, scale, 1)[:, None]))
+            back = here @ t.T
+            behind = np.where((i < lengths)[:, None], back / np.maximum(back.sum(axis=1, keepdims=True), 1e-300), after)
     return marginal, moves
 
 
@@ -132,29 +172,56 @@ class LanguageField:
     weights: np.ndarray
     transition: np.ndarray
 
-    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Probabilities of every word's language, and the number of words of each text."""
+    def _emission(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What each word says about its language, chain by chain, with ``_chains`` and the words per text."""
         buckets, words, sizes = word_features(texts)
-        place, lengths, _ = _chains(sizes)
+        place, lengths, text = _chains(sizes)
         emission = np.zeros((len(lengths) * CHAIN, len(self.languages)))
         count = np.maximum(np.bincount(words, minlength=len(place)), 1)
         for k, weights in enumerate(self.weights.T):
             emission[place, k] = np.bincount(words, weights[buckets], len(place)) / count
-        emission = emission.reshape(len(lengths), CHAIN, -1)
-        return forward_backward(emission, lengths, self.transition)[0].reshape(-1, len(self.languages))[place], sizes
+        return emission.reshape(len(lengths), CHAIN, -1), place, lengths, text, sizes
+
+    def label(self, texts: list[str], before: np.ndarray | None = None, after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of every word's language, and the number of words of each text.
+
+        ``before`` and ``after`` have a line for each text that is a piece of a longer one, see ``_carried``.
+        """
+        emission, place, lengths, text, sizes = self._emission(texts)
+        open_ = np.ones((len(texts), len(self.languages)))
+        spans = _spans(emission, lengths, self.transition)
+        around = _carried(spans, self.transition, text, open_ if before is None else before, open_ if after is None else after)
+        return forward_backward(emission, lengths, self.transition, *around)[0].reshape(-1, len(self.languages))[place], sizes
+
+    def _surrounded(self, text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Pieces of a text that have words, each with what the others say about its first and last word."""
+        pieces, open_ = list(_pieces(text)), np.ones((1, len(self.languages)))
+        if len(pieces) == 1:
+            yield text, open_[0], open_[0]
+            return
+        spans, t = {}, np.exp(self.transition - self.transition.max())
+        for i, piece in enumerate(pieces):
+            emission, _, lengths, _, _ = self._emission([piece])
+            for span in _spans(emission, lengths, self.transition):
+                span = spans[i] @ t @ span if i in spans else span
+                spans[i] = span / span.max()
+        around = _carried(np.array(list(spans.values())), self.transition, np.zeros(len(spans), int), open_, open_)
+        for i, before, after in zip(spans, *around, strict=True):
+            yield pieces[i], before, after
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and expected share of its words for each text; ``und`` without any letter."""
         out = [(UNKNOWN, 0.0)] * len(texts)
         known = [i for i, t in enumerate(texts) if t and has_letters(t)] if self.languages else []
-        pieces = [(k, piece) for k, i in enumerate(known) for piece in _pieces(texts[i])]
+        pieces = [(k, *piece) for k, i in enumerate(known) for piece in self._surrounded(texts[i])]
         shares, words = np.zeros((len(known), len(self.languages))), np.zeros(len(known))
         while pieces:
-            held = np.cumsum([len(piece) for _, piece in pieces])
+            held = np.cumsum([len(piece) for _, piece, _, _ in pieces])
             block = pieces[: int(np.searchsorted(held, PIECE)) + 1]
             del pieces[: len(block)]
-            marginal, sizes = self.label([piece for _, piece in block])
-            text = np.repeat([k for k, _ in block], sizes)
+            owners, parts, before, after = zip(*block, strict=True)
+            marginal, sizes = self.label(list(parts), np.array(before), np.array(after))
+            text = np.repeat(owners, sizes)
             shares += np.stack([np.bincount(text, m, len(known)) for m in marginal.T], axis=1)
             words += np.bincount(text, minlength=len(known))
         for i, share, n in zip(known, shares, words, strict=True):

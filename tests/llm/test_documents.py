@@ -200,6 +200,23 @@ def test_forward_backward_equals_all_paths():
     assert np.allclose(moves, (weight.sum(axis=2) + weight.sum(axis=0)) / weight.sum())
 
 
+def test_cuts_of_long_texts_change_no_word(monkeypatch):
+    one, two = "kato miro kasu", "wexthy gronth wexlth"  # two made-up languages
+    field = language.train([one * 30, two * 30] * 20, ["aa", "bb"] * 20)
+    field.weights *= 0.05  # words say so little that their neighbours decide
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choice((one, two, "mith")) for _ in range(n)) for n in (1, 60, 150, 400)]
+    cut = [field.label([t])[0] for t in texts]
+    together, sizes = field.label(texts)
+    assert np.allclose(np.concatenate(cut), together) and sizes.max() > 5 * language.CHAIN
+    found = field.predict(texts)
+    monkeypatch.setattr(language, "PIECE", 700)
+    assert [lang for lang, _ in field.predict(texts)] == [lang for lang, _ in found]
+    assert np.allclose([score for _, score in field.predict(texts)], [score for _, score in found])
+    monkeypatch.setattr(language, "CHAIN", 2048)
+    assert np.allclose(field.label(texts)[0], together)
+
+
 def test_languages_of_odd_rows(odd_documents):
     field = language.train(["the end of the line", "der und die das"] * 9, ["en", "de"] * 9)
     got = {r.doc_id: r for r in language.predict_languages(odd_documents, field).collect()}

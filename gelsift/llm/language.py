@@ -27,6 +27,8 @@ COMMON = 5
 #: Words of one chain. Many chains are worked on side by side. Labelling carries what it knows from a
 #: text's chains to their neighbours, so a cut changes nothing; training takes each chain by itself.
 CHAIN = 64
+#: Words after which weights are scaled again, long before they can get too small.
+RESCALED = 8
 #: Most documents with a language that the field is trained on.
 TRAINING_ROWS = 1000
 EPOCHS = 25
@@ -93,9 +95,9 @@ def _spans(emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray) ->
     spans = np.eye(e.shape[2]) * e[:, 0, None]
     for i in range(1, int(lengths.max(initial=0))):
         longer = np.flatnonzero(lengths > i)
-        s = (spans[longer] @ t) * e[longer, i, None]
-        spans[longer] = s / s.max(axis=(1, 2), keepdims=True)
-    return spans
+        s = (spans[longer].reshape(-1, len(t)) @ t).reshape(-1, *t.shape) * e[longer, i, None]
+        spans[longer] = s / s.max(axis=(1, 2), keepdims=True) if i % RESCALED == 0 else s
+    return spans / spans.max(axis=(1, 2), keepdims=True)
 
 
 def _carried(

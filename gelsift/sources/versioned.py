@@ -43,13 +43,13 @@ def versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
-def _version_path(table_dir: str, n: int) -> str:
+def version_path(table_dir: str, n: int) -> str:
     return f"{table_dir.rstrip('/')}/{_PREFIX}{n:08d}"
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     found = versions(spark, table_dir)
-    return spark.read.parquet(_version_path(table_dir, found[-1])) if found else None
+    return spark.read.parquet(version_path(table_dir, found[-1])) if found else None
 
 
 def merge_keyed(
@@ -63,10 +63,10 @@ def merge_keyed(
     found = versions(spark, table_dir)
     values = [c for c in current.columns if c not in keys]
     if not found:
-        current.write.mode("overwrite").parquet(_version_path(table_dir, 1))
-        n = spark.read.parquet(_version_path(table_dir, 1)).count()
+        current.write.mode("overwrite").parquet(version_path(table_dir, 1))
+        n = spark.read.parquet(version_path(table_dir, 1)).count()
         return {"inserted": n, "updated": 0, "deleted": 0, "unchanged": 0}
-    old = spark.read.parquet(_version_path(table_dir, found[-1]))
+    old = spark.read.parquet(version_path(table_dir, found[-1]))
     cmp = old.select(*keys, F.struct(*values).alias("_old")).join(
         current.select(*keys, F.struct(*values).alias("_new")), list(keys), "full_outer"
     )
@@ -82,5 +82,5 @@ def merge_keyed(
     if counts["inserted"] or counts["updated"] or counts["deleted"]:
         # Inserting new keys, replacing every column of kept keys and deleting keys that are
         # gone leaves exactly the current rows, written as the next version.
-        current.write.mode("overwrite").parquet(_version_path(table_dir, found[-1] + 1))
+        current.write.mode("overwrite").parquet(version_path(table_dir, found[-1] + 1))
     return counts

@@ -1,7 +1,7 @@
 """A keyed Parquet table kept as numbered versions, updated by merge.
 
 Each merge compares the current rows with the latest version key by key (a full outer join on
-the key, comparing whole rows null-safely) and writes a new version only when something was
+the key, comparing a digest of all other columns) and writes a new version only when something was
 inserted, replaced or deleted, so merging the same input twice changes nothing. Readers always
 see a complete version: a version folder becomes visible only after its write committed. What a
 failed write has left in the folder of the next version is replaced by the next merge.
@@ -67,9 +67,9 @@ def merge_keyed(
         n = spark.read.parquet(version_path(table_dir, 1)).count()
         return {"inserted": n, "updated": 0, "deleted": 0, "unchanged": 0}
     old = spark.read.parquet(version_path(table_dir, found[-1]))
-    cmp = old.select(*keys, F.struct(*values).alias("_old")).join(
-        current.select(*keys, F.struct(*values).alias("_new")), list(keys), "full_outer"
-    )
+    # Digests keep the join narrow. As JSON, nulls and empty texts differ, and so do all numbers and times.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*values), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})))
+    cmp = old.select(*keys, digest.alias("_old")).join(current.select(*keys, digest.alias("_new")), list(keys), "full_outer")
     row = cmp.agg(
         F.count_if(F.col("_old").isNull()).alias("inserted"),
         F.count_if(F.col("_new").isNull()).alias("deleted"),

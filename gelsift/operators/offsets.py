@@ -8,10 +8,12 @@ equation for each source.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gelsift.session import stored
@@ -56,17 +58,15 @@ def lab_offsets(values: DataFrame, item: Sequence[str]) -> DataFrame:
 
     One task solves a property, with a square matrix of its labs: 200 MB for 5,000 labs.
     """
-    finite = values.where(F.abs("value") < float("inf"))
-    cells = stored(
-        finite.groupBy("property", "lab", *item).agg(
-            F.count("value").alias("n"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("value")).alias("within")
-        ),
-        "lab-items",
+    known = [F.col(c).isNotNull() for c in ("property", *item)]
+    finite = values.where(reduce(and_, known, F.abs("value") < float("inf")))
+    cells = finite.groupBy("property", "lab", *item).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("value")).alias("within")
     )
-    levels = cells.groupBy("property", *item).agg(
-        F.sum("n").alias("n_all"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("level")
-    )
-    cells = stored(cells.join(levels, ["property", *item]).withColumn("away", F.col("mean") - F.col("level")), "lab-levels")
+    of_item = Window.partitionBy("property", *item)  # one row for each lab
+    cells = cells.withColumns({"n_all": F.sum("n").over(of_item), "total": F.sum(F.col("n") * F.col("mean")).over(of_item)})
+    away = F.col("mean") - F.col("total") / F.col("n_all")
+    cells = stored(cells.withColumn("away", away).drop("mean", "total"), "lab-levels")
     pull = F.col("n") * F.col("away")
     labs = cells.groupBy("property", "lab").agg(
         F.sum("n").alias("n_runs"), F.sum(pull).alias("pull"), F.sum(F.col("within") + pull * F.col("away")).alias("spread"),

@@ -21,15 +21,27 @@ from gelsift.operators.positions import add_positions
 from gelsift.session import stored
 
 BLOCK_ROWS = 2048
-_COMPARED = 128
+_COMPARED = 512
+#: Rows that others are compared with at first, and at most, in one go.
+_FIRST, _MOST = 16, 256
 
 
 def beaten(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which ``rows`` some row of ``others`` beats: nowhere smaller and somewhere larger."""
-    out = np.zeros(len(rows), bool)
-    for at in range(0, len(rows), _COMPARED):
-        mine = rows[at : at + _COMPARED, None]
-        out[at : at + _COMPARED] = ((others >= mine).all(axis=2) & (others > mine).any(axis=2)).any(axis=1)
+    """Which ``rows`` some row of ``others`` beats: nowhere smaller and somewhere larger.
+
+    A row is done with the first part of ``others`` that beats it, so the strongest should come first.
+    """
+    out, at, size = np.zeros(len(rows), bool), 0, _FIRST
+    while at < len(others):
+        part, left = others[at : at + size], np.flatnonzero(~out)
+        for i in range(0, len(left), _COMPARED):
+            mine = left[i : i + _COMPARED]
+            reached = np.ones((len(mine), len(part)), bool)
+            for own, other in zip(rows[mine].T, part.T, strict=True):
+                reached &= other >= own[:, None]
+            row, by = np.nonzero(reached)
+            out[mine[row[(part[by] > rows[mine[row]]).any(axis=1)]]] = True
+        at, size = at + size, min(2 * size, _MOST)
     return out
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zipfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from gelsift.operators.skyline import skyline
+from gelsift.operators.skyline import beaten, skyline
 from gelsift.sources.workbooks import scan_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -55,3 +57,15 @@ def test_skyline_equals_brute_force(spark):
     for block in (7, 2048):
         assert {r.key for r in skyline(rows, "key", columns, block).collect()} == best
     assert skyline(rows.limit(0), "key", columns).count() == 0
+
+
+def test_comparing_many_rows_takes_little_memory():
+    rng = np.random.default_rng(4)
+    rows, others = rng.integers(0, 4, (300, 12)).astype(float), rng.integers(0, 4, (20_000, 12)).astype(float)
+    expected = [bool(((others >= r).all(axis=1) & (others > r).any(axis=1)).any()) for r in rows]
+    tracemalloc.start()
+    found = beaten(rows, others)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == expected and 0 < sum(expected) < 300
+    assert peak < 4e6

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from gelsift.config import DEFAULT_CONFIG, ScreenConfig
 from gelsift.operators import clean, enrich, validate
+from gelsift.session import stored
 from gelsift.sources.versioned import _fs_and_path, version_path, versions
 
 SHEET_KEY = ["source_file", "sheet_row"]
@@ -44,19 +45,23 @@ def _read_buckets(spark: SparkSession, store_dir: str, schema: StructType, bucke
     return df.select(*schema.fieldNames())
 
 
-def _store_new_rows(batch: DataFrame, store_dir: str, cfg: ScreenConfig) -> list[int]:
-    """Append the batch's non-blank sheet rows that the store lacks; returns the buckets of its workbooks."""
+def _filled_rows(batch: DataFrame, cfg: ScreenConfig) -> DataFrame:
+    """The batch's non-blank sheet rows with the buckets of their workbooks."""
+    return clean.drop_blank_rows(batch, cfg).withColumn(BUCKET, F.pmod(F.xxhash64("source_file"), F.lit(BUCKETS)).cast("int"))
+
+
+def _buckets(rows: DataFrame) -> list[int]:
+    return [r[0] for r in rows.select(BUCKET).distinct().collect()]  # at most BUCKETS
+
+
+def _store_new_rows(batch: DataFrame, filled: DataFrame, buckets: list[int], store_dir: str) -> None:
+    """Append those of the batch's ``filled`` rows that the store lacks; ``buckets`` are those of its workbooks."""
     spark = batch.sparkSession
-    filled = clean.drop_blank_rows(batch, cfg).withColumn(BUCKET, F.pmod(F.xxhash64("source_file"), F.lit(BUCKETS)).cast("int"))
-    buckets = [r[0] for r in filled.select(BUCKET).distinct().collect()]  # at most BUCKETS
-    if not buckets:
-        return buckets
     fresh = clean.distinct_sheet_rows(filled)
     if _exists(spark, store_dir):
         held = _read_buckets(spark, store_dir, batch.schema, buckets).select(*SHEET_KEY)
         fresh = fresh.join(held, SHEET_KEY, "left_anti")
     fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(store_dir)
-    return buckets
 
 
 def ingest_runs(
@@ -79,7 +84,9 @@ def ingest_runs(
     stream = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _store_new_rows(batch, store_dir, cfg)
+        filled = _filled_rows(batch, cfg)
+        if buckets := _buckets(filled):
+            _store_new_rows(batch, filled, buckets, store_dir)
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -118,11 +125,14 @@ def workbook_stream(
     stream = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        buckets = _store_new_rows(batch, runs_dir, cfg)
+        filled = _filled_rows(batch, cfg)
+        # Stored, not cached: Spark then knows how few these are, and joins them without a shuffle.
+        touched = stored(filled.select("source_file", BUCKET).distinct(), "touched-workbooks")
+        buckets = _buckets(touched)
         if not buckets:
             return
-        spark = batch.sparkSession
-        touched = clean.drop_blank_rows(batch, cfg).select("source_file").distinct().persist()
+        _store_new_rows(batch, filled, buckets, runs_dir)
+        spark, touched = batch.sparkSession, touched.select("source_file")
         rows = _read_buckets(spark, runs_dir, schema, buckets).join(touched, "source_file", "left_semi")
         verdicts = validate.validate_workbooks(clean.require_keys(rows, cfg), cfg)
         verdicts = verdicts.unionByName(
@@ -135,7 +145,6 @@ def workbook_stream(
         # Verdicts come last: a result counts only once its workbooks' verdicts are there.
         for df, path in ((per_workbook(rows), result_dir), (verdicts, verdict_dir)):
             df.write.mode("overwrite").parquet(version_path(path, version))
-        touched.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write_batch)

@@ -37,3 +37,19 @@ def test_later_rows_replace_the_verdict_on_their_workbook(spark, tmp_path):
     assert results() == ([("a.xlsx", 3), ("b.xlsx", 3), ("c.xlsx", 3)], [])
     _arrive(spark, source, [("a.xlsx", 4, "500"), ("b.xlsx", 4, "5")])
     assert results() == ([("b.xlsx", 3), ("b.xlsx", 4), ("c.xlsx", 3)], ["a.xlsx"])
+
+
+def test_few_workbooks_take_few_tasks(spark, tmp_path):
+    source, out = f"{tmp_path}/source", f"{tmp_path}/out"
+    schema = spark.createDataFrame([], COLUMNS).schema
+    _arrive(spark, source, [("a.xlsx", 3, "5"), ("b.xlsx", 3, "5")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 150)
+    try:
+        query = runs.workbook_stream(spark, source, schema, lambda rows: rows, out, f"{tmp_path}/progress")
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    status = spark.sparkContext.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numCompletedTasks for s in stages if (info := status.getStageInfo(s))) < 150
